@@ -224,3 +224,23 @@ def order_user_names(spark: SparkSession, root: str) -> DataFrame:
     orders = valid_orders(order_lines(spark, root))
     names = name_lookup_table(read_table(spark, root, "lookup_lines")).withColumnRenamed("id", "user_id")
     return lookup(orders, names, ["user_id"], {"name": "unknown"}).select("order_no", "user_id", "name")
+
+
+ORDER_COUNT_CHANGELOG_SQL = f"""WITH {VALID_ORDERS_SQL},
+r AS (SELECT path, line_no, user_id, row_number() OVER (PARTITION BY user_id ORDER BY path, line_no) AS n FROM valid_orders)
+SELECT path, line_no, false AS add, user_id, n - 1 AS cnt FROM r WHERE n > 1
+UNION ALL
+SELECT path, line_no, true AS add, user_id, n AS cnt FROM r"""
+
+
+def order_count_changelog(spark: SparkSession, root: str) -> DataFrame:
+    """Changelog of the running order count per user, in arrival order (path, line_no).
+
+    The n-th order of a user withdraws the count n - 1 and adds n. Counting is balanced for the
+    user holding a tenth of the orders (see :func:`rivulet.operators.running.running_count`).
+    """
+    from rivulet.operators.running import count_changelog, running_count
+
+    orders = valid_orders(order_lines(spark, root)).select("path", "line_no", "user_id")
+    changes = count_changelog(running_count(orders, "user_id", "path", ["line_no"]))
+    return changes.select("path", "line_no", "add", "user_id", F.col("cnt").cast("bigint").alias("cnt"))
