@@ -72,9 +72,18 @@ def decode_user_messages(topic: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- metric points
 
 
+_MAPS_SCHEMA = "fields map<string,string>, tags map<string,string>"
+
+
 def decode_metric_points(topic: DataFrame) -> DataFrame:
-    """Metric points ``{name, timestamp, fields, tags}``; ``ts`` is null unless an integer or digit string."""
-    obj = parse_object(value_text())
+    """Metric points ``{name, timestamp, fields, tags}``; ``ts`` is null unless an integer or digit string.
+
+    Field and tag values keep their JSON number text (``58.0`` stays ``58.0``), so the two maps are
+    read with ``from_json`` while validity and scalar members come from the variant parse.
+    """
+    text = value_text()
+    obj = parse_object(text)
+    maps = F.when(obj.isNotNull(), F.from_json(text, _MAPS_SCHEMA))
     return topic.select(
         "partition",
         "offset",
@@ -83,8 +92,8 @@ def decode_metric_points(topic: DataFrame) -> DataFrame:
         obj.isNotNull().alias("parsed"),
         member_text(obj, "name").alias("name"),
         member_integer(obj, "timestamp").alias("ts"),
-        member_string_map(obj, "fields").alias("fields"),
-        member_string_map(obj, "tags").alias("tags"),
+        maps["fields"].alias("fields"),
+        maps["tags"].alias("tags"),
     )
 
 

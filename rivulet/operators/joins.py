@@ -32,6 +32,7 @@ def lookup(
     matched dimension row stays null.
     """
     marked = dim.select(*on, *defaults.keys()).withColumn(_MATCH, F.lit(True))
+    facts = facts.drop(*[c for c in defaults if c not in on])
     joined = facts.join(bounded_broadcast(marked, max_broadcast_rows), on, "left")
     for name, default in defaults.items():
         joined = joined.withColumn(
