@@ -244,3 +244,8 @@ def order_count_changelog(spark: SparkSession, root: str) -> DataFrame:
     orders = valid_orders(order_lines(spark, root)).select("path", "line_no", "user_id")
     changes = count_changelog(running_count(orders, "user_id", "path", ["line_no"]))
     return changes.select("path", "line_no", "add", "user_id", F.col("cnt").cast("bigint").alias("cnt"))
+
+
+PAID_ORDERS_ABOVE_500_SQL = f"""WITH {VALID_ORDERS_SQL}
+SELECT order_no, user_id, CAST(goods_money AS DOUBLE) AS goods_money FROM valid_orders
+WHERE order_status = 1 AND goods_money > 500"""

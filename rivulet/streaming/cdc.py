@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rivulet.session import work_dir
 from rivulet.functions.messages import decode_change_messages
 from rivulet.operators.cells import CELL_COLUMNS, put_cells
 from rivulet.plans.cdc import RUNNING, change_rows, config_row_key, first_deliveries, incremental_cells, route_by_config
@@ -51,7 +52,8 @@ def current_cells(spark: SparkSession, store_dir: str) -> DataFrame:
     return put_cells(puts).select(*CELL_COLUMNS)
 
 
-def cdc_incremental_sync_stream(spark: SparkSession, root: str, work: str) -> DataFrame:
+def cdc_incremental_sync_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    work = work or work_dir(spark, "cdc_incremental_sync_stream")
     store = f"{work}/store"
     run_available(start_incremental_sync(spark, root, root, store, f"{work}/checkpoint"))
     return current_cells(spark, store)

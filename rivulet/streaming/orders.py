@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rivulet.session import work_dir
 from rivulet.functions.parsing import parse_order_lines
 from rivulet.streaming.runner import read_batches, run_available, write_batch
 
@@ -99,8 +100,9 @@ def start_continuous_sql(
     )
 
 
-def stream_sql_orders_append(spark: SparkSession, root: str, work: str) -> DataFrame:
+def stream_sql_orders_append(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Paid orders above 500 from the order lines read as a stream; returns the appended rows."""
+    work = work or work_dir(spark, "stream_sql_orders_append")
     out, ckpt = f"{work}/out", f"{work}/checkpoint"
     run_available(start_continuous_sql(spark, stream_lines_table(spark, root, "order_lines"), PAID_ORDERS_ABOVE_500, out, ckpt))
     return spark.read.schema("order_no string, user_id bigint, goods_money double").parquet(out)

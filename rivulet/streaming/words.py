@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rivulet.session import work_dir
 from rivulet.functions.text import nonword_tokens
 from rivulet.streaming.runner import read_batches, run_available, write_batch
 
@@ -40,8 +41,9 @@ def current_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return batches.groupBy("word").agg(F.max_by("cnt", "batch_id").alias("cnt"))
 
 
-def stream_word_count(spark: SparkSession, notes_dir: str, work: str) -> DataFrame:
+def stream_word_count(spark: SparkSession, notes_dir: str, work: str | None = None) -> DataFrame:
     """Run the word count over everything under ``notes_dir`` and return the totals."""
+    work = work or work_dir(spark, "stream_word_count")
     out, ckpt = f"{work}/counts", f"{work}/checkpoint"
     run_available(start_word_count(spark, notes_dir, out, ckpt))
     return current_word_counts(spark, out)
