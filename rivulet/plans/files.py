@@ -16,8 +16,9 @@ STUDENTS_SCHEMA = "id bigint, name string, password string, age int"
 STUDENTS_SQL = """
 SELECT id, name, password, age FROM students"""
 
-# Null is written as an unquoted empty field and the empty string as a quoted one ("").
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": None, "emptyValue": '""', "multiLine": "true"}
+# Null is written as the conventional marker \N and the empty string as a quoted "" field, so the
+# two stay distinct on read. (The exact text \N therefore reads back as null.)
+NULL_MARKER = "\\N"
 
 
 def write_delimited(df: DataFrame, out_dir: str, sep: str = ",") -> str:
@@ -28,7 +29,7 @@ def write_delimited(df: DataFrame, out_dir: str, sep: str = ",") -> str:
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
-        .option("emptyValue", '""')
+        .option("nullValue", NULL_MARKER)
         .csv(out_dir)
     )
     return out_dir
@@ -43,6 +44,7 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",")
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("nullValue", NULL_MARKER)
         .option("mode", "FAILFAST")
         .csv(path)
     )

@@ -30,10 +30,9 @@ def stream_topic(
     The stream's checkpoint plays the consumer group: it records the files (offsets) consumed, and a
     restart with the same checkpoint resumes after them.
     """
-    reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root.rstrip("/"))
+    from rivulet.streaming.runner import stream_table
+
+    return stream_table(spark, root, name, TOPIC_SCHEMA, max_files_per_trigger)
 
 
 def start_offsets_at(topic: DataFrame, t_ms: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.session import work_dir
 from rivulet.functions.parsing import parse_order_lines
-from rivulet.streaming.runner import read_batches, run_available, write_batch
+from rivulet.streaming.runner import read_batches, run_available, stream_table, write_batch
 
 LINES_SCHEMA = "path string, line_no bigint, value string"
 
@@ -68,10 +68,7 @@ def current_status_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stream_lines_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A line table ``<root>/<name>.parquet`` (path, line_no, value) as a file stream."""
-    reader = spark.readStream.schema(LINES_SCHEMA).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root.rstrip("/"))
+    return stream_table(spark, root, name, LINES_SCHEMA, max_files_per_trigger)
 
 
 PAID_ORDERS_ABOVE_500 = """

@@ -43,3 +43,23 @@ def read_batches(spark: SparkSession, out_dir: str, schema: str | None = None) -
     if schema is not None:
         reader = reader.schema(schema + ", batch_id bigint")
     return reader.parquet(path)
+
+
+def stream_table(
+    spark: SparkSession, root: str, name: str, schema: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A Parquet table ``<root>/<name>.parquet`` as a file stream.
+
+    When the table is a folder of files, new files in it are new input, read in modification order
+    (``maxFilesPerTrigger`` files per micro-batch). A single-file table is read through a name filter.
+    """
+    import os
+
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    local = path[len("file:") :] if path.startswith("file:") else path
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if "://" not in path and os.path.isdir(local):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))

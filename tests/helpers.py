@@ -1,0 +1,12 @@
+"""Write small made-up tables as ``<root>/<name>.parquet`` so jobs can run on them."""
+
+import os
+import tempfile
+
+
+def table_root(spark, tables: dict) -> str:
+    """tables: name -> (rows, ddl schema). Returns a fresh folder holding one Parquet table each."""
+    root = tempfile.mkdtemp(prefix="run-tables-", dir="/tmp")
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(root, f"{name}.parquet"))
+    return root
