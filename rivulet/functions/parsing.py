@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Leading and trailing white space as Java's \s: space, tab, new line, vertical tab, form feed, CR.
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space trimmed from both ends of a field: space, tab, new line, carriage return, form feed and
+# vertical tab (Java's \s set).
+_EDGE_SPACE = " \t\n\r\f\u000b"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DIGITS_TEXT = r"^[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -20,8 +21,8 @@ ORDER_FIELDS = ["order_no", "user_id", "order_status", "goods_money", "pay_type"
 
 
 def strip(col: Column) -> Column:
-    """Trim white space (including tabs and carriage returns) from both ends."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    """Trim white space (including tabs and carriage returns) from both ends, without a regex."""
+    return F.btrim(col, F.lit(_EDGE_SPACE))
 
 
 def int_or_null(text: Column, type_name: str = "int") -> Column:

@@ -6,7 +6,8 @@ Every job defines lateness exactly from the arrival column ``seq`` (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.parsing import parse_ticks, valid_ticks
@@ -120,8 +121,14 @@ def key_ticks(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "key_ticks")
 
 
+def parsed_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Valid ticks, parsed once and kept (memory, spilling to disk) for the several passes of the
+    exact watermark: bounds, per-bucket maxima and the bucket windows."""
+    return valid_ticks(key_ticks(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _tagged(spark: SparkSession, root: str, size: int, delay: int, grace: int) -> tuple[DataFrame, dict]:
-    ticks = valid_ticks(key_ticks(spark, root))
+    ticks = parsed_ticks(spark, root)
     bounds = arrival_bounds(ticks, "seq", "t")
     return tag_rows(ticks, size, delay, grace, bounds=bounds), bounds
 
@@ -174,7 +181,7 @@ def late_ticks(
 
 def tick_order_violations(spark: SparkSession, root: str) -> DataFrame:
     """Ticks older than the newest earlier tick (an ascending-time watermark would call them late)."""
-    ticks = valid_ticks(key_ticks(spark, root))
+    ticks = parsed_ticks(spark, root)
     with_max = prefix_max_before(ticks, "seq", F.col("t"), "prior_max")
     return with_max.where(F.col("t") < F.col("prior_max")).select(
         "seq", "key", "t", "prior_max", (F.col("prior_max") - F.col("t")).alias("behind_ms")
@@ -196,7 +203,7 @@ def final_flush_windows(spark: SparkSession, root: str, size: int = SIZE_MS) ->
 
 def punctuated_watermark_tags(spark: SparkSession, root: str, size: int = SIZE_MS) -> DataFrame:
     """Lateness when only marker ticks (third field '0') advance event time, with no delay."""
-    ticks = valid_ticks(key_ticks(spark, root))
+    ticks = parsed_ticks(spark, root)
     marker_t = F.when(F.col("is_marker"), F.col("t"))
     with_wm = prefix_max_before(ticks, "seq", marker_t, "wm")
     end = window_start(F.col("t"), size) + F.lit(size)
