@@ -119,8 +119,10 @@ def change_rows(messages: DataFrame) -> DataFrame:
 
 
 def decoded_messages(spark: SparkSession, root: str, dedupe: bool = True) -> DataFrame:
-    msgs = decode_change_messages(canal_topic(spark, root))
-    return first_deliveries(msgs) if dedupe else msgs
+    """Decoded change messages; with ``dedupe`` redeliveries are dropped on the raw bytes first, so
+    each message is parsed once."""
+    topic = canal_topic(spark, root)
+    return decode_change_messages(first_deliveries(topic) if dedupe else topic)
 
 
 def cdc_decode(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ def start_incremental_sync(
     spark: SparkSession, root: str, config_root: str, store_dir: str, checkpoint: str
 ) -> StreamingQuery:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        msgs = first_deliveries(decode_change_messages(batch)).withColumn("_h", F.sha2(F.col("value"), 256))
+        msgs = decode_change_messages(first_deliveries(batch)).withColumn("_h", F.sha2(F.col("value"), 256))
         seen = read_batches(spark, f"{store_dir}/seen", "_h string").where(F.col("batch_id") < batch_id)
         fresh = msgs.join(seen.select("_h"), "_h", "left_anti").persist()
         try:
