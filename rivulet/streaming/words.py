@@ -47,3 +47,55 @@ def stream_word_count(spark: SparkSession, notes_dir: str, work: str | None = No
     out, ckpt = f"{work}/counts", f"{work}/checkpoint"
     run_available(start_word_count(spark, notes_dir, out, ckpt))
     return current_word_counts(spark, out)
+
+
+def start_running_word_text(
+    spark: SparkSession, lines: DataFrame, out_dir: str, state_dir: str, checkpoint: str
+) -> StreamingQuery:
+    """Per-occurrence running word counts over a stream of (path, line_no, value) lines.
+
+    Each micro-batch numbers its own tokens in arrival order (skew-safe, see
+    :func:`rivulet.operators.running.running_count`) and adds the word's total from earlier batches,
+    read from per-batch partial counts. The ``(word,count)`` lines go to ``<out_dir>/text`` and the
+    full rows to ``<out_dir>/rows``, both under the batch id, so a re-run batch replaces itself.
+    Batches must follow arrival order (files arriving in path order).
+    """
+    from rivulet.plans.words import running_word_tokens
+    from rivulet.streaming.runner import batch_path
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        earlier = (
+            read_batches(spark, f"{state_dir}/partials", "word string, n bigint")
+            .where(F.col("batch_id") < batch_id)
+            .groupBy("word")
+            .agg(F.sum("n").alias("_before"))
+        )
+        tokens = running_word_tokens(batch).persist()
+        try:
+            rows = tokens.join(earlier, "word", "left").select(
+                "path", "line_no", "pos", "word",
+                (F.col("running") + F.coalesce("_before", F.lit(0))).alias("running"),
+            ).withColumn(
+                "line", F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("running").cast("string"), F.lit(")"))
+            ).persist()
+            write_batch(rows, f"{out_dir}/rows", batch_id)
+            rows.select("line").write.mode("overwrite").text(batch_path(f"{out_dir}/text", batch_id))
+            write_batch(tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n")), f"{state_dir}/partials", batch_id)
+            rows.unpersist()
+        finally:
+            tokens.unpersist()
+
+    return lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(
+        availableNow=True
+    ).start()
+
+
+def running_word_count_text_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Run the per-occurrence running count over the note lines read as a stream; returns its rows."""
+    from rivulet.streaming.orders import stream_lines_table
+
+    work = work or work_dir(spark, "running_word_count_text_stream")
+    lines = stream_lines_table(spark, root, "word_lines", max_files_per_trigger=1)
+    run_available(start_running_word_text(spark, lines, f"{work}/out", f"{work}/state", f"{work}/checkpoint"))
+    rows = read_batches(spark, f"{work}/out/rows", "path string, line_no bigint, pos int, word string, running bigint, line string")
+    return rows.drop("batch_id")

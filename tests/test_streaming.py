@@ -4,6 +4,7 @@ import os
 import tempfile
 import time
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rivulet.oracle import compare
@@ -26,7 +27,13 @@ def _split_table(spark, src_root, name, order_col, parts, dest_root):
     df = spark.read.parquet(f"{src_root}/{name}.parquet")
     folder = os.path.join(dest_root, f"{name}.parquet")
     os.makedirs(folder)
-    bounds = df.approxQuantile(order_col, [i / parts for i in range(1, parts)], 0.0)
+    if dict(df.dtypes)[order_col] == "string":
+        ranks = df.select(order_col).distinct().withColumn("_r", F.row_number().over(Window.orderBy(order_col)))
+        df = df.join(ranks, order_col)
+        bounds = df.approxQuantile("_r", [i / parts for i in range(1, parts)], 0.0)
+        order_col = "_r"
+    else:
+        bounds = df.approxQuantile(order_col, [i / parts for i in range(1, parts)], 0.0)
     edges = [None, *bounds, None]
     now = time.time() - 1000
     for i in range(parts):
@@ -36,7 +43,7 @@ def _split_table(spark, src_root, name, order_col, parts, dest_root):
         if edges[i + 1] is not None:
             cond = cond & (F.col(order_col) <= edges[i + 1])
         tmp = _fresh("part")
-        df.where(cond).coalesce(1).write.mode("overwrite").parquet(tmp)
+        df.where(cond).drop("_r").coalesce(1).write.mode("overwrite").parquet(tmp)
         for f in os.listdir(tmp):
             if f.endswith(".parquet"):
                 target = os.path.join(folder, f"part-{i:03d}.parquet")
@@ -95,3 +102,17 @@ def test_incremental_sync_over_batches_and_replay(spark, sf001):
     assert compare(first, sf001, cdc.CDC_INCREMENTAL_SYNC_SQL) is None
     run_available(stream_cdc.start_incremental_sync(spark, root, root, store, f"{store}/ckpt2"))
     assert compare(stream_cdc.current_cells(spark, store), sf001, cdc.CDC_INCREMENTAL_SYNC_SQL) is None
+
+
+def test_running_word_text_over_batches_equals_batch(spark, sf001):
+    from rivulet.plans import words
+    from rivulet.streaming.orders import stream_lines_table
+    from rivulet.streaming.words import start_running_word_text
+
+    root = _split_table(spark, sf001, "word_lines", "path", 3, _fresh("words"))
+    work = _fresh("work")
+    lines = stream_lines_table(spark, root, "word_lines", max_files_per_trigger=1)
+    run_available(start_running_word_text(spark, lines, f"{work}/out", f"{work}/state", f"{work}/ckpt"))
+    rows = spark.read.parquet(f"{work}/out/rows").drop("batch_id")
+    assert compare(rows, sf001, words.RUNNING_WORD_COUNT_SQL) is None
+    assert spark.read.text(f"{work}/out/text").count() == rows.count()
