@@ -136,8 +136,9 @@ def remove_repeated_words(docs: DataFrame, window: int = 20, gram: int = 6) -> D
     work = Workspace(spark, "path_dedup")
     docs = texts(docs)
     runs = work.save(docs.mapInArrow(_find_paths(window, gram), RUN_SCHEMA), "runs")
-    shared = work.save(shared_runs(runs), "shared")
+    shared = work.save(shared_runs(runs, work), "shared")
     work.drop("runs")
+    work.drop("anchors")
     place = F.struct("doc_id", "start", "text_hash")
     paths = work.save(
         shared.groupBy("anchor", "content").agg(
@@ -157,10 +158,11 @@ def remove_repeated_words(docs: DataFrame, window: int = 20, gram: int = 6) -> D
         .withColumn("end", (F.col("start") + F.col("n") + (window - 1)).cast("int"))
     )
     first = edges.groupBy("anchor", "edge").agg(F.min(place).alias("source"), F.count("*").alias("copies")).where("copies > 1")
+    first = work.save(first, "first")
     single = edges.join(first, ["anchor", "edge"]).where(later).withColumn("end", (F.col("start") + window).cast("int"))
     spans = marks(copies.select(span).unionByName(single.select(span)), "spans", "start", "end", "source_doc", "source_start")
     spans = work.save(spans, "spans")
-    for name in ("shared", "paths", "edges"):
+    for name in ("shared", "paths", "edges", "first"):
         work.drop(name)
     schema = f"doc_id long, text_hash int, n_words long, n_removed long, kept string, removed {_REMOVED}"
     return attach(docs, spans).mapInArrow(_keep_rest, schema)

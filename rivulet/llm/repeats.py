@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.llm.common import Workspace
+
 RUN_SCHEMA = "doc_id long, text_hash int, start int, n int, anchor long, content long"
 SPANS_SCHEMA = "array<struct<start: int, end: int>>"
 
 
-def shared_runs(runs: DataFrame) -> DataFrame:
+def shared_runs(runs: DataFrame, work: Workspace) -> DataFrame:
     """Runs whose anchor stands at several places, with ``places`` (how many) and ``plain``: all of them
-    have the same content, so each window of the run is repeated as often as the run."""
+    have the same content, so each window of the run is repeated as often as the run.
+
+    The counts are written first: a join of two plain tables is one whose large keys Spark can split."""
     anchors = (
         runs.groupBy("anchor")
         .agg(F.count("*").alias("places"), (F.min("content") == F.max("content")).alias("plain"))
         .where("places > 1")
     )
+    anchors = work.save(anchors, "anchors")
     return runs.join(anchors, "anchor")
 
 

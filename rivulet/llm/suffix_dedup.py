@@ -216,8 +216,9 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 200, gram: int = 72, wh
     work = Workspace(spark, "suffix_dedup")
     docs = texts(docs)
     runs = work.save(docs.mapInArrow(_find_runs(window, gram), RUN_SCHEMA), "runs")
-    shared = work.save(shared_runs(runs), "shared")
+    shared = work.save(shared_runs(runs, work), "shared")
     work.drop("runs")
+    work.drop("anchors")
     distinct = work.save(distinct_runs(shared), "distinct")
 
     wanted = distinct.select("first.*", "anchor", (F.col("copies") == 1).alias("lone"), (F.col("places") > CROWDED).alias("crowded"))
@@ -235,14 +236,14 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 200, gram: int = 72, wh
         .mapInArrow(_sort_pieces(window), "doc_id long, text_hash int, start int, end int")
     )
     single = pieces.where("piece is null")
-    again = single.groupBy("anchor", "window_hash").count().where("count > 1")
+    again = work.save(single.groupBy("anchor", "window_hash").count().where("count > 1"), "again")
     crowded = (
         single.where("lone")
         .join(again, ["anchor", "window_hash"], "left_semi")
         .select("doc_id", "text_hash", "start", (F.col("start") + window).cast("int").alias("end"))
     )
     spans = work.save(marks(whole.unionByName(edges).unionByName(crowded), "spans", "start", "end"), "spans")
-    for name in ("shared", "distinct", "pieces"):
+    for name in ("shared", "distinct", "pieces", "again"):
         work.drop(name)
     schema = f"doc_id long, text_hash int, n_bytes long, kept binary, removed {SPANS_SCHEMA}"
     return attach(docs, spans).mapInArrow(_keep_rest(whole_characters), schema)
