@@ -24,7 +24,6 @@ KNOWN = 1_000_000
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # The split pattern of byte-level vocabularies.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_BESIDE_SPACE = re.compile(r" \s|\s ")
 _LATE_LETTERS = re.compile("[^\x00-՗]")
 
 
@@ -45,32 +44,43 @@ class TokenIds(dict):
 
     def __init__(self, path: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.exact = Tokenizer.from_file(path)
-        self.exact.encode_special_tokens = True
+        self.path, self.exact = path, None
         letters = _byte_letters()
         with open(path, encoding="utf-8") as f:
             file = json.load(f)
         special = {t["content"] for t in file["added_tokens"]}
-        ranks = {bytes(letters[c] for c in word): i for word, i in file["model"]["vocab"].items() if word not in special}
+        ranks = {bytes([letters[c] for c in word]): i for word, i in file["model"]["vocab"].items() if word not in special}
         self.fast = tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def __missing__(self, word: str) -> bytes:
-        late = _LATE_LETTERS.search(word)
-        ids = self.exact.encode(word, add_special_tokens=False).ids if late else self.fast.encode_ordinary(word)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
+    def encode(self, text: str) -> bytes:
+        if _LATE_LETTERS.search(text):
+            if self.exact is None:
+                from tokenizers import Tokenizer
+
+                self.exact = Tokenizer.from_file(self.path)
+                self.exact.encode_special_tokens = True
+            ids = self.exact.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.fast.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, word: str) -> bytes | None:
+        """Ids of a word after a space; None if more white space stands beside that space."""
+        packed = None if not word or word[0].isspace() or word[-1].isspace() else self.encode(" " + word)
         if len(word) < 64:
             self[word] = packed
         return packed
 
     def of(self, text: str) -> bytes:
-        if _BESIDE_SPACE.search(text):
-            return self.__missing__(text)
         if len(self) > KNOWN:
             self.clear()
-        first, *rest = text.split(" ")
-        return b"".join([self[first], *map(self.__getitem__, [" " + w for w in rest])])
+        body = text.rstrip(" \n\r\t")
+        first, *rest = body.split(" ")
+        words = [*map(self.__getitem__, rest)]
+        if None in words or rest and (not first or first[-1].isspace()):
+            return self.encode(text)
+        return b"".join([self.encode(first), *words, self.encode(text[len(body) :])])
 
 
 def _cut(tokenizer: str, end_id: int, limit: int):
