@@ -16,6 +16,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Session settings that the jobs of this package rely on."""
     configure(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(_BATCH_ROWS))
+    # Where every partition of a side is known to be smaller, join by hash and spare the sort.
+    spark.conf.set("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
     return spark
 
 
