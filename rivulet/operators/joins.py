@@ -1,39 +1,28 @@
-"""Join operators: size-checked broadcast lookups, outer joins with explicit fill, and salted skew joins."""
+"""Join operators: lookups, outer joins with explicit fill, and salted skew joins."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that we hint for broadcast. Above it the join stays a shuffle join and
-# adaptive execution may still convert it once runtime sizes are known.
-BROADCAST_MAX_ROWS = 2_000_000
-
 _MATCH = "_rv_matched"
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` with a broadcast hint only when it holds at most ``max_rows`` rows (checked, not assumed)."""
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
 def lookup(
     facts: DataFrame,
     dim: DataFrame,
     on: list[str],
     defaults: dict[str, object],
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Left lookup of ``dim`` (one row per key) into ``facts``; rows never multiply.
+    """Left lookup of ``dim`` (one row per key) into ``facts``; rows never multiply. Spark broadcasts ``dim`` if its size in
+    bytes allows.
 
     A column of ``defaults`` takes its default only when the key has no match, so a real null in a
     matched dimension row stays null.
     """
     marked = dim.select(*on, *defaults.keys()).withColumn(_MATCH, F.lit(True))
     facts = facts.drop(*[c for c in defaults if c not in on])
-    joined = facts.join(bounded_broadcast(marked, max_broadcast_rows), on, "left")
+    joined = facts.join(marked, on, "left")
     for name, default in defaults.items():
         joined = joined.withColumn(
             name, F.when(F.col(_MATCH).isNull(), F.lit(default)).otherwise(F.col(name))

@@ -36,9 +36,9 @@ def round_robin(df: DataFrame, n: int) -> DataFrame:
     return _with_partition(df.repartition(n))
 
 
-def rescale(df: DataFrame, n: int) -> DataFrame:
-    """Change the partition count; shrinking merges neighbouring partitions with no exchange."""
-    if n <= df.rdd.getNumPartitions():
+def rescale(df: DataFrame, n: int, held_in: int) -> DataFrame:
+    """Change the partition count from ``held_in``; shrinking merges neighbouring partitions with no exchange."""
+    if n <= held_in:
         return df.coalesce(n)
     return df.repartition(n)
 

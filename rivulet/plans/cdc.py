@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.keys import joined_key, salted_key
 from rivulet.functions.messages import decode_change_messages
 from rivulet.operators.cells import CELL_COLUMNS, cells_of, explode_cells, latest_row_images, put_cells
-from rivulet.operators.joins import bounded_broadcast
+from rivulet.session import work_dir, write_counts
 from rivulet.sources.tables import read_table
 from rivulet.sources.topics import read_topic
 
@@ -94,14 +94,11 @@ def canal_topic(spark: SparkSession, root: str) -> DataFrame:
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """Drop redelivered messages: per distinct value bytes keep the first (partition, offset).
 
-    The grouping is on the value itself (exact, no hash collisions); ``min_by`` is a partial aggregate.
+    The grouping is on the value itself (exact, no hash collisions), in one pass over the topic.
     """
-    first = messages.groupBy("value").agg(F.min(F.struct("partition", "offset")).alias("_first"))
-    return messages.join(
-        first.select(F.col("_first.partition").alias("partition"), F.col("_first.offset").alias("offset")),
-        ["partition", "offset"],
-        "left_semi",
-    )
+    rest = [c for c in messages.columns if c not in ("partition", "offset", "value")]
+    first = messages.groupBy("value").agg(F.min(F.struct("partition", "offset", *rest)).alias("_first"))
+    return first.select("_first.*", "value").select(messages.columns)
 
 
 def change_rows(messages: DataFrame) -> DataFrame:
@@ -125,9 +122,12 @@ def decoded_messages(spark: SparkSession, root: str, dedupe: bool = True) -> Dat
     return decode_change_messages(first_deliveries(topic) if dedupe else topic)
 
 
-def cdc_decode(spark: SparkSession, root: str) -> DataFrame:
-    """Every data element of every parsed change message, repeats kept."""
-    rows = change_rows(decoded_messages(spark, root, dedupe=False))
+def cdc_decode(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
+    """Every data element of every parsed change message, repeats kept. The numbers of parsed and
+    unparsable messages go to ``report_dir``."""
+    messages = decoded_messages(spark, root, dedupe=False)
+    write_counts(messages, "parsed", report_dir or work_dir(spark, "cdc_decode_report"))
+    rows = change_rows(messages)
     return rows.select("partition", "offset", "pos", "database", "table", "op", "row")
 
 
@@ -143,7 +143,7 @@ def cdc_change_counts(spark: SparkSession, root: str) -> DataFrame:
     msgs = decoded_messages(spark, root, dedupe=False).where("parsed")
     return msgs.groupBy("database", "table", "op").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.sum(F.coalesce(F.size("data"), F.lit(0))).cast("bigint").alias("rows"),
+        F.sum(F.coalesce(F.array_size("data"), F.lit(0))).cast("bigint").alias("rows"),
     )
 
 
@@ -212,7 +212,7 @@ def route_by_config(rows: DataFrame, flows: DataFrame) -> DataFrame:
     """Attach to each change row the config version in force at its record timestamp.
 
     Exact match on database and table; each row falls in exactly one validity interval, so the join
-    never multiplies rows. The config is broadcast only after its size is checked.
+    never multiplies rows.
     """
     versions = flow_versions(flows).select(
         F.col("database_name").alias("database"),
@@ -225,7 +225,7 @@ def route_by_config(rows: DataFrame, flows: DataFrame) -> DataFrame:
         F.col("row_key").alias("key_setting"),
         "status",
     )
-    v = bounded_broadcast(versions, 100_000)
+    v = versions
     cond = (
         (rows["database"] == v["database"])
         & (rows["table"] == v["table"])
@@ -293,8 +293,8 @@ def cdc_apply_changes(spark: SparkSession, root: str) -> DataFrame:
 def column_mapped_cells(routed: DataFrame, mapping: DataFrame) -> DataFrame:
     """Cells of routed INSERT/UPDATE rows with per-column family and qualifier overrides.
 
-    ``mapping`` has (database, table, column, family, qualifier); a column without a mapping keeps the
-    config's family and its default qualifier. The mapping is a small configuration table.
+    ``mapping`` has (database, table, column, family, qualifier); a column without a mapping, or with an
+    empty family or qualifier, keeps the config's. The mapping is a small configuration table.
     """
     rows = routed.where(F.col("op").isin("INSERT", "UPDATE")).select(
         "database",
@@ -306,12 +306,9 @@ def column_mapped_cells(routed: DataFrame, mapping: DataFrame) -> DataFrame:
         "uppercase_qualifier",
         F.explode(F.map_entries("row")).alias("e"),
     ).where(F.col("e.value").isNotNull())
-    m = bounded_broadcast(
-        mapping.select(
-            "database", "table", F.col("column").alias("_col"),
-            F.col("family").alias("_family"), F.col("qualifier").alias("_qualifier"),
-        ),
-        100_000,
+    m = mapping.dropDuplicates(["database", "table", "column"]).select(
+        "database", "table", F.col("column").alias("_col"),
+        F.nullif("family", F.lit("")).alias("_family"), F.nullif("qualifier", F.lit("")).alias("_qualifier"),
     )
     joined = rows.join(
         m,
@@ -328,3 +325,8 @@ def column_mapped_cells(routed: DataFrame, mapping: DataFrame) -> DataFrame:
         F.col("e.value").alias("value"),
     )
     return put_cells(cells).select(*CELL_COLUMNS)
+
+
+def column_mapping_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of the synced tables, with the families and qualifiers that ``sync_column_map`` sets."""
+    return column_mapped_cells(syncing_rows(spark, root), read_table(spark, root, "sync_column_map"))

@@ -30,6 +30,8 @@ def write_delimited(df: DataFrame, out_dir: str, sep: str = ",") -> str:
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", NULL_MARKER)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(out_dir)
     )
     return out_dir
@@ -71,7 +73,7 @@ def formatted_user_export(spark: SparkSession, root: str, out_dir: str | None =
     """Export the formatted user lines to one text file (overwriting) and read the file back."""
     out_dir = out_dir or work_dir(spark, "formatted_user_export")
     write_single_text_file(formatted_user_lines(spark, root), out_dir)
-    return spark.read.text(out_dir).select(F.col("value").alias("line"))
+    return spark.read.text(out_dir, lineSep="\n").select(F.col("value").alias("line"))
 
 
 def order_parity_split(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

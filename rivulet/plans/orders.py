@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.parsing import ORDER_FIELDS, parse_order_lines, strip, valid_orders
 from rivulet.operators.joins import lookup
+from rivulet.session import work_dir
 from rivulet.sources.tables import read_table
 
 # Session setting that can carry the order threshold as a job-wide parameter.
@@ -105,18 +106,12 @@ def status_totals(spark: SparkSession, orders: DataFrame, status: int = 1, view:
     )
 
 
-def order_status_totals(spark: SparkSession, root: str, status: int = 1) -> DataFrame:
-    """Order money per user for orders with the given status (default 1)."""
-    return status_totals(spark, valid_orders(order_lines(spark, root)), status)
-
-
-def run_order_status_totals(spark: SparkSession, root: str, out_dir: str, status: int = 1) -> dict[str, str]:
-    """Write the totals and the quarantine of invalid lines as Parquet; returns their paths."""
+def order_status_totals(spark: SparkSession, root: str, status: int = 1, quarantine_dir: str | None = None) -> DataFrame:
+    """Order money per user for orders with the given status (default 1). Invalid lines go to
+    ``quarantine_dir`` with their place and reason."""
     lines = order_lines(spark, root)
-    paths = {"totals": f"{out_dir}/totals", "quarantine": f"{out_dir}/quarantine"}
-    status_totals(spark, valid_orders(lines), status).write.mode("overwrite").parquet(paths["totals"])
-    order_quarantine(lines).write.mode("overwrite").parquet(paths["quarantine"])
-    return paths
+    order_quarantine(lines).write.mode("overwrite").parquet(quarantine_dir or work_dir(spark, "order_quarantine"))
+    return status_totals(spark, valid_orders(lines), status)
 
 
 def first_order_per_user(spark: SparkSession, root: str) -> DataFrame:

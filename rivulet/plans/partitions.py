@@ -47,7 +47,13 @@ def partition_round_robin(spark: SparkSession, root: str, n: int = 8) -> DataFra
 def partition_rescale(spark: SparkSession, root: str, n: int = 4, held_in: int = 16) -> DataFrame:
     """The tick table, held in ``held_in`` partitions, narrowed to ``n`` without an exchange."""
     ticks = key_ticks(spark, root).select("seq", "channel", "line", "received_at").repartition(held_in)
-    return placement.rescale(ticks, n)
+    return placement.rescale(ticks, n, held_in)
+
+
+def partition_rescale_grow(spark: SparkSession, root: str, n: int = 16, held_in: int = 4) -> DataFrame:
+    """The tick table, held in ``held_in`` partitions, dealt out evenly over ``n``, whatever its keys."""
+    ticks = key_ticks(spark, root).select("seq", "channel", "line", "received_at").coalesce(held_in)
+    return placement.rescale(ticks, n, held_in).withColumn("partition", F.spark_partition_id())
 
 
 def partition_replicate(spark: SparkSession, root: str, n: int = 4) -> DataFrame:

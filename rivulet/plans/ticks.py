@@ -6,7 +6,6 @@ Every job defines lateness exactly from the arrival column ``seq`` (see
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from rivulet.operators.event_time import (
     window_firings,
     window_start,
 )
+from rivulet.session import stored, work_dir
 from rivulet.sources.tables import read_table
 
 SIZE_MS = 3000
@@ -122,9 +122,9 @@ def key_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parsed_ticks(spark: SparkSession, root: str) -> DataFrame:
-    """Valid ticks, parsed once and kept (memory, spilling to disk) for the several passes of the
-    exact watermark: bounds, per-bucket maxima and the bucket windows."""
-    return valid_ticks(key_ticks(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+    """Valid ticks, parsed once and written for the several passes of the exact watermark: bounds,
+    per-bucket maxima and the bucket windows."""
+    return stored(valid_ticks(key_ticks(spark, root)), "parsed_ticks")
 
 
 def _tagged(spark: SparkSession, root: str, size: int, delay: int, grace: int) -> tuple[DataFrame, dict]:
@@ -285,9 +285,9 @@ def parse_ticks_with_policy(
     return parsed.where("is_valid").select("seq", "key", "t")
 
 
-def tick_parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Valid ticks under the quarantine policy."""
-    return parse_ticks_with_policy(spark, root, "quarantine")
+def tick_parse_quarantine(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Valid ticks under the quarantine policy; bad lines go to ``quarantine_dir``."""
+    return parse_ticks_with_policy(spark, root, "quarantine", quarantine_dir or work_dir(spark, "tick_quarantine"))
 
 
 TICK_PARSE_QUARANTINE_SQL = f"""WITH {TICKS_SQL} SELECT seq, key, t FROM ticks"""

@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC wall clock for all time rendering, adaptive execution for
 # runtime re-planning (partition coalescing, skew-join splitting, broadcast conversion).
@@ -66,3 +67,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/rivulet/{name}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the checkpoint root and read back, for jobs that pass over it several times.
+
+    Unlike a cache it takes no memory and outlives lost executors.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_counts(df: DataFrame, valid: str, path: str) -> None:
+    """One row with the numbers of ``kept`` and ``dropped`` rows, by the boolean column ``valid``."""
+    kept = F.coalesce(F.col(valid), F.lit(False))
+    df.agg(F.count_if(kept).alias("kept"), F.count_if(~kept).alias("dropped")).write.mode("overwrite").parquet(path)

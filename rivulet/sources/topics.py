@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.joins import bounded_broadcast
 from rivulet.sources.tables import read_table
 
 TOPIC_SCHEMA = (
@@ -57,7 +56,7 @@ def from_time(topic: DataFrame, t_ms: int) -> DataFrame:
     """
     if t_ms == 0:
         return topic
-    starts = bounded_broadcast(start_offsets_at(topic, t_ms), 100_000)
+    starts = start_offsets_at(topic, t_ms)
     return topic.join(starts, "partition").where(F.col("offset") >= F.col("_start")).drop("_start")
 
 

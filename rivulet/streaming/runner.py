@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rivulet.sources.paths import exists, is_folder
+
 
 def batch_path(out_dir: str, batch_id: int) -> str:
     return f"{out_dir.rstrip('/')}/batch_id={batch_id}"
@@ -21,6 +23,12 @@ def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(out_dir, batch_id))
 
 
+def pace(interval: str | None) -> dict:
+    """Trigger options: a batch (and a checkpoint) every ``interval``, such as "10 seconds", until the
+    query is stopped; without one, all input that is there now."""
+    return {"processingTime": interval} if interval else {"availableNow": True}
+
+
 def run_available(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
     """Wait until an ``availableNow`` query has consumed everything present at its start."""
     query.awaitTermination(timeout_s)
@@ -31,11 +39,8 @@ def run_available(query: StreamingQuery, timeout_s: float | None = None) -> Stre
 
 def read_batches(spark: SparkSession, out_dir: str, schema: str | None = None) -> DataFrame:
     """All batch folders of an output, with their ``batch_id`` column; empty when nothing was written."""
-    import os
-
     path = out_dir.rstrip("/")
-    local = path[len("file:") :] if path.startswith("file:") else path
-    if "://" not in path and not os.path.exists(local):
+    if not exists(spark, path):
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema + ", batch_id bigint")
@@ -50,16 +55,14 @@ def stream_table(
 ) -> DataFrame:
     """A Parquet table ``<root>/<name>.parquet`` as a file stream.
 
-    When the table is a folder of files, new files in it are new input, read in modification order
-    (``maxFilesPerTrigger`` files per micro-batch). A single-file table is read through a name filter.
+    When the table is a folder of files, new files in it are new input. A micro-batch takes all files
+    that are there, or ``max_files_per_trigger`` of them in modification order. A single-file table is
+    read through a name filter.
     """
-    import os
-
     path = f"{root.rstrip('/')}/{name}.parquet"
-    local = path[len("file:") :] if path.startswith("file:") else path
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if "://" not in path and os.path.isdir(local):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))

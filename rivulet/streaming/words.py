@@ -58,7 +58,8 @@ def start_running_word_text(
     :func:`rivulet.operators.running.running_count`) and adds the word's total from earlier batches,
     read from per-batch partial counts. The ``(word,count)`` lines go to ``<out_dir>/text`` and the
     full rows to ``<out_dir>/rows``, both under the batch id, so a re-run batch replaces itself.
-    Batches must follow arrival order (files arriving in path order).
+    A batch takes all files that are there and is put in (path, line_no) order itself; a later batch that
+    reaches back before the last path read stops the stream with an error.
     """
     from rivulet.plans.words import running_word_tokens
     from rivulet.streaming.runner import batch_path
@@ -70,6 +71,12 @@ def start_running_word_text(
             .groupBy("word")
             .agg(F.sum("n").alias("_before"))
         )
+        reach = batch.agg(F.min("path").alias("first"), F.max("path").alias("last")).first()
+        read = read_batches(spark, f"{state_dir}/reach", "last string").where(F.col("batch_id") < batch_id)
+        position = read.agg(F.max("last")).first()[0]
+        if position is not None and reach["first"] is not None and reach["first"] <= position:
+            raise ValueError(f"batch {batch_id} starts at {reach['first']}, but {position} was already read")
+        write_batch(spark.createDataFrame([(reach["last"],)], "last string"), f"{state_dir}/reach", batch_id)
         tokens = running_word_tokens(batch).persist()
         try:
             rows = tokens.join(earlier, "word", "left").select(
@@ -95,7 +102,7 @@ def running_word_count_text_stream(spark: SparkSession, root: str, work: str | N
     from rivulet.streaming.orders import stream_lines_table
 
     work = work or work_dir(spark, "running_word_count_text_stream")
-    lines = stream_lines_table(spark, root, "word_lines", max_files_per_trigger=1)
+    lines = stream_lines_table(spark, root, "word_lines")
     run_available(start_running_word_text(spark, lines, f"{work}/out", f"{work}/state", f"{work}/checkpoint"))
     rows = read_batches(spark, f"{work}/out/rows", "path string, line_no bigint, pos int, word string, running bigint, line string")
     return rows.drop("batch_id")

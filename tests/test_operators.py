@@ -82,7 +82,7 @@ def test_placement_laws(spark):
     sizes = [r["count"] for r in r1.groupBy("partition").count().collect()]
     assert len(sizes) == 8 and all(0.8 * 2000 <= s <= 1.2 * 2000 for s in sizes)
     assert sorted(r1.collect()) == sorted(placement.random(big, 8, 7, ["seq"]).collect())
-    shrunk = placement.rescale(big.repartition(16), 4)
+    shrunk = placement.rescale(big.repartition(16), 4, 16)
     assert shrunk.rdd.getNumPartitions() == 4 and shrunk.count() == 16000
     assert "Exchange" not in shrunk._jdf.queryExecution().executedPlan().toString().split("Coalesce")[0]
 
