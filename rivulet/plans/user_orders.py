@@ -76,15 +76,15 @@ SELECT o.order_no, o.user_id, o.order_status, p.career, p.city
 FROM valid_orders o LEFT JOIN profiles p ON o.user_id = p.uid"""
 
 
-def orders_with_career(spark: SparkSession, root: str, salt_buckets: int = 32) -> DataFrame:
+def orders_with_career(spark: SparkSession, root: str, rows_per_salt: int = 1_000_000) -> DataFrame:
     """Every valid order joined to its user's latest profile (career, city), nulls when none.
 
-    One user holds about a tenth of the orders. Keys above 1% of the rows are salted over
-    ``salt_buckets`` tasks, with the profile row copied per salt, so no single task joins them all.
+    One user holds about a tenth of the orders. Keys above 1% of the rows are dealt out over
+    tasks of about ``rows_per_salt`` rows, with the profile row copied to each.
     """
     orders = valid_orders(order_lines(spark, root)).select("path", "line_no", "order_no", "user_id", "order_status")
     profiles = user_profiles(spark, root).select(
         F.col("uid").alias("user_id"), "career", "city"
     )
-    joined = salted_join(orders, profiles, "user_id", "left", salt_buckets, 0.01, ["path", "line_no"])
+    joined = salted_join(orders, profiles, "user_id", "left", rows_per_salt, 0.01, ["path", "line_no"])
     return joined.select("order_no", "user_id", "order_status", "career", "city")

@@ -36,7 +36,7 @@ def test_salted_join_equals_plain_join(spark):
     facts = spark.createDataFrame([(1 if i % 3 else i, i) for i in range(300)], "k bigint, v bigint")
     dim = spark.createDataFrame([(1, "hot"), (3, "c")], "k bigint, label string")
     plain = sorted(facts.join(dim, "k", "left").collect())
-    salted = sorted(salted_join(facts, dim, "k", "left", salt_buckets=8, min_share=0.1, spread_cols=["v"]).collect())
+    salted = sorted(salted_join(facts, dim, "k", "left", rows_per_salt=20, min_share=0.1, spread_cols=["v"]).collect())
     assert plain == salted
 
 
