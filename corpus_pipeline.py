@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm import toxicity
-from rivulet.llm.common import Workspace, attach, prepare, texts
+from rivulet.llm.common import Workspace, attach, prepare, text_hash
 from rivulet.llm.mixing import plan_mix
 from rivulet.llm.packing import pack
 from rivulet.llm.queries import TOXIC, tokenizer_file
@@ -22,12 +22,6 @@ from rivulet.sources.tables import read_table
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """``docs`` with the texts of ``changed`` (``doc_id``, ``text_hash``, ``new``), one row or more for each row kept."""
-    rows = docs.withColumn("text_hash", F.hash(F.coalesce("text", F.lit(""))))
-    return attach(rows.drop("text", "n_chars"), changed, "inner").withColumn("text", F.col("new")).withColumn("n_chars", F.length("new").cast("long")).select(COLUMNS)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model rejects go. It learns from all labels of the documents at hand."""
     model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
@@ -35,23 +29,30 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest doc_id stays."""
+    """Of each group of near-duplicates the document with the smallest doc_id stays; one without a doc_id
+    stays only if none has any. Equal rows count as one document."""
     groups = simhash_groups(docs, shingle=3, radius=2)
-    kept = groups.where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").dropDuplicates(["doc_id"]).select(COLUMNS)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash"))
+    kept = groups.groupBy("group_code").agg(first.alias("first")).select("first.doc_id", "first.text_hash")
+    rows = attach(docs.withColumn("text_hash", text_hash()), kept, "left_semi")
+    return rows.dropDuplicates(["doc_id", "text_hash"]).select(COLUMNS)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strings of 200 bytes that stand more than once are cut out; every document stays, some of them shorter."""
-    kept = remove_repeated_bytes(docs, window=200, whole_characters=True)
-    return _with_text(docs, kept.select("doc_id", "text_hash", F.col("kept").cast("string").alias("new")))
+    """Strings of 200 bytes that stand more than once are cut out; every document stays, some of them shorter.
+    A null text comes back empty."""
+    kept = remove_repeated_bytes(docs, window=200, whole_characters=True, carry=["lang", "source"])
+    text = F.col("kept").cast("string")
+    return kept.select("doc_id", text.alias("text"), "carried.lang", "carried.source", F.length(text).cast("long").alias("n_chars"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every source takes its share of words: its documents stand as often as the mix takes them, and the last
-    repetition of a source may end within a document."""
-    plan = plan_mix(docs, weights=[5, 2, 1], max_epochs=3).select("doc_id", "text_hash", "size", "whole", "part")
-    rows = attach(docs.withColumn("text_hash", F.hash(F.coalesce("text", F.lit("")))), plan.distinct(), "inner")
+    repetition of a source may end within a document. Equal rows are all taken alike. A document without
+    words stands as often as its source is taken whole."""
+    plan = plan_mix(docs, weights=[5, 2, 1], max_epochs=3)
+    plan = plan.groupBy("doc_id", "text_hash", F.col("source").alias("_source")).agg(*[F.max(c).alias(c) for c in ("size", "whole", "part")])
+    rows = attach(docs.withColumn("text_hash", text_hash()), plan, "inner").where(F.col("source").eqNullSafe(F.col("_source")))
     times = F.col("whole") + F.when(F.col("part") == F.col("size"), F.sign("size")).otherwise(0).cast("long")
     whole = rows.withColumn("copy", F.explode(F.array_repeat(F.lit(0), times.cast("int"))))
     words = F.slice(F.regexp_extract_all("text", F.lit(r"([^\x20\x09-\x0D]+)")), 1, F.col("part").cast("int"))

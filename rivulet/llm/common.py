@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.session import configure, work_dir
@@ -53,13 +55,17 @@ class Workspace:
             path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def texts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` as UTF-8 bytes (null: empty) and ``text_hash``.
+def text_hash() -> Column:
+    """Tells rows apart that repeat an id with another text; equal texts stay equal, null counts as empty."""
+    return F.hash(F.coalesce(F.col("text"), F.lit("")))
 
-    The hash tells rows apart that repeat an id with another text; equal rows stay equal.
-    """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("long"), F.hash(text).alias("text_hash"), text.cast("binary").alias("text"))
+
+def texts(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, ``text_hash`` and ``text`` as UTF-8 bytes (null: empty), and the columns ``carry`` in one
+    struct ``carried``, if there are any."""
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    return docs.select(F.col("doc_id").cast("long"), text_hash().alias("text_hash"), text, *carried)
 
 
 def attach(docs: DataFrame, marks: DataFrame, how: str = "left") -> DataFrame:

@@ -44,7 +44,7 @@ def _fingerprints(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t, shingle) for t in batch["text"].to_pylist()], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64))], names=["doc_id", "code"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], pa.array(found.view(np.int64))], names=["doc_id", "text_hash", "code"])
 
     return run
 
@@ -60,33 +60,37 @@ def covering_masks(radius: int) -> list[int]:
 
 
 def near_codes(codes: DataFrame, radius: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect all ``node`` whose distinct ``code`` differ in at most ``radius`` bits."""
-    tables = codes.select("node", "code", F.posexplode(F.array(*[F.col("code").bitwiseAND(F.lit(_signed(m))) for m in covering_masks(radius)])).alias("table", "key"))
+    """Links (``a``, ``b``) that connect all distinct values of ``code`` that differ in at most ``radius`` bits."""
+    tables = codes.select("code", F.posexplode(F.array(*[F.col("code").bitwiseAND(F.lit(_signed(m))) for m in covering_masks(radius)])).alias("table", "key"))
     shared = tables.groupBy("table", "key").agg(F.count("*").alias("n")).where("n > 1")
-    met = tables.join(shared, ["table", "key"], "left_semi").select("node", "code").distinct()
+    met = tables.join(shared, ["table", "key"], "left_semi").select("code").distinct()
     flips = [_signed(sum(1 << i for i in some)) for n in range(radius // 2 + 1) for some in combinations(range(BITS), n)]
-    around = met.select("node", F.explode(F.transform(F.array(*map(F.lit, flips)), lambda f: F.col("code").bitwiseXOR(f))).alias("point"))
+    around = met.select("code", F.explode(F.transform(F.array(*map(F.lit, flips)), lambda f: F.col("code").bitwiseXOR(f))).alias("point"))
     # A point has at most as many codes around it as there are flips.
-    groups = around.groupBy("point").agg(F.sort_array(F.collect_list("node")).alias("nodes")).where("size(nodes) > 1")
-    return groups.select(F.explode("nodes").alias("a"), F.col("nodes")[0].alias("b")).where("a <> b").distinct()
+    groups = around.groupBy("point").agg(F.sort_array(F.collect_list("code")).alias("codes")).where("size(codes) > 1")
+    return groups.select(F.explode("codes").alias("a"), F.col("codes")[0].alias("b")).where("a <> b").distinct()
 
 
 def simhash_groups(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` for every row of ``docs``: the smallest
-    ``doc_id`` that links of at most ``radius`` differing bits (0, 2 or 4) reach.
+    ``doc_id`` that links of at most ``radius`` differing bits (0, 2 or 4) reach. ``text_hash`` and
+    ``group_code``, which is one of the fingerprints in the group, follow.
 
     Only ``doc_id`` and ``text`` are read. A null or empty text has fingerprint zero and links like any
     other. A null ``doc_id`` is in its group, but is never its smallest; a group of such rows only has
-    ``component_id`` null. Repeated rows each keep their row. An empty table gives an empty result.
+    ``component_id`` null. Repeated rows each keep their row. Rows that repeat an id with another text are
+    linked by their texts alone. An empty table gives an empty result.
     """
     if radius not in (0, 2, 4):
         raise ValueError("radius must be 0, 2 or 4")
     work = Workspace(prepare(docs.sparkSession), "simhash")
-    codes = work.save(texts(docs).mapInArrow(_fingerprints(shingle), "doc_id long, code long"), "codes")
-    nodes = work.save(codes.groupBy("code").agg(F.min("doc_id").alias("node")), "nodes")
-    found = components(near_codes(nodes.where("node is not null"), radius), work) if radius else None
-    if found is not None:
-        found = nodes.join(found, "node", "left").select("code", F.coalesce("component", "node").alias("component_id"))
-    else:
-        found = nodes.select("code", F.col("node").alias("component_id"))
-    return codes.join(found, "code").select("doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id")
+    codes = work.save(texts(docs).mapInArrow(_fingerprints(shingle), "doc_id long, text_hash int, code long"), "codes")
+    nodes = work.save(codes.groupBy("code").agg(F.min("doc_id").alias("least")), "nodes")
+    groups = nodes.withColumn("group_code", F.col("code"))
+    if radius:
+        found = components(near_codes(nodes, radius), work).withColumnRenamed("node", "code")
+        groups = nodes.join(found, "code", "left").withColumn("group_code", F.coalesce("component", "code"))
+    groups = work.save(groups.select("code", "least", "group_code"), "groups")
+    least = groups.groupBy("group_code").agg(F.min("least").alias("component_id"))
+    found = codes.join(groups.select("code", "group_code").join(least, "group_code"), "code")
+    return found.select("doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id", "text_hash", "group_code")

@@ -12,13 +12,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rivulet.llm.common import Workspace, attach, prepare, texts
 from rivulet.llm.repeats import RUN_SCHEMA, SPANS_SCHEMA, distinct_runs, marks, merged, shared_runs
@@ -191,19 +192,21 @@ def _keep_rest(whole_characters: bool):
                 kept.append(text)
                 removed.append([{"start": a, "end": b} for a, b in cut])
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+            carried = [c for c in batch.schema.names if c == "carried"]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_hash"], pc.binary_length(batch["text"]).cast(pa.int64()), pa.array(kept, pa.binary()), pa.array(removed, kind)],
-                names=["doc_id", "text_hash", "n_bytes", "kept", "removed"],
+                [batch["doc_id"], pc.binary_length(batch["text"]).cast(pa.int64()), pa.array(kept, pa.binary()), pa.array(removed, kind), *(batch[c] for c in carried)],
+                names=["doc_id", "n_bytes", "kept", "removed", *carried],
             )
 
     return run
 
 
-def remove_repeated_bytes(docs: DataFrame, window: int = 200, gram: int = 72, whole_characters: bool = False) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``n_bytes``, ``kept`` (bytes) and ``removed`` (spans) for every row of ``docs``.
+def remove_repeated_bytes(docs: DataFrame, window: int = 200, gram: int = 72, whole_characters: bool = False, carry: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, ``n_bytes``, ``kept`` (bytes) and ``removed`` (spans) for every row of ``docs``.
 
     A byte goes if some string of ``window`` bytes that covers it also starts anywhere else, in the same
-    text or another; all strings are judged on the input. Only ``doc_id`` and ``text`` are read.
+    text or another; all strings are judged on the input. Only ``doc_id``, ``text`` and the columns ``carry``
+    are read; these come back unchanged in a struct ``carried``.
 
     - A null text counts as empty and stays empty; texts shorter than a window are kept whole.
     - Of repeated texts every copy goes, as each also stands elsewhere. Repeated rows are such copies.
@@ -214,7 +217,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 200, gram: int = 72, wh
         raise ValueError("gram must be at least 8 bytes and less than window")
     spark = prepare(docs.sparkSession)
     work = Workspace(spark, "suffix_dedup")
-    docs = texts(docs)
+    whole_rows, docs = texts(docs, carry), texts(docs)
     runs = work.save(docs.mapInArrow(_find_runs(window, gram), RUN_SCHEMA), "runs")
     shared = work.save(shared_runs(runs, work), "shared")
     work.drop("runs")
@@ -245,5 +248,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 200, gram: int = 72, wh
     spans = work.save(marks(whole.unionByName(edges).unionByName(crowded), "spans", "start", "end"), "spans")
     for name in ("shared", "distinct", "pieces", "again"):
         work.drop(name)
-    schema = f"doc_id long, text_hash int, n_bytes long, kept binary, removed {SPANS_SCHEMA}"
-    return attach(docs, spans).mapInArrow(_keep_rest(whole_characters), schema)
+    schema = StructType.fromDDL(f"doc_id long, n_bytes long, kept binary, removed {SPANS_SCHEMA}")
+    if carry:
+        schema = schema.add(whole_rows.schema["carried"])
+    return attach(whole_rows, spans).mapInArrow(_keep_rest(whole_characters), schema)
