@@ -23,7 +23,7 @@ from rivulet.streaming.runner import read_batches, run_available, write_batch
 
 
 def start_incremental_sync(
-    spark: SparkSession, root: str, config_root: str, store_dir: str, checkpoint: str
+    spark: SparkSession, root: str, config_root: str, store_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         msgs = decode_change_messages(first_deliveries(batch)).withColumn("_h", F.sha2(F.col("value"), 256))
@@ -39,7 +39,7 @@ def start_incremental_sync(
             fresh.unpersist()
 
     return (
-        stream_topic(spark, root, "canal_topic")
+        stream_topic(spark, root, "canal_topic", max_files_per_trigger)
         .writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

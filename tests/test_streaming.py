@@ -97,10 +97,11 @@ def test_incremental_sync_over_batches_and_replay(spark, sf001):
     for f in ("sync_flows.parquet",):
         spark.read.parquet(f"{sf001}/{f}").coalesce(1).write.parquet(os.path.join(root, f))
     store = _fresh("store")
-    run_available(stream_cdc.start_incremental_sync(spark, root, root, store, f"{store}/ckpt1"))
+    run_available(stream_cdc.start_incremental_sync(spark, root, root, store, f"{store}/ckpt1", max_files_per_trigger=1))
+    assert spark.read.parquet(f"{store}/puts").select("batch_id").distinct().count() == 3
     first = stream_cdc.current_cells(spark, store)
     assert compare(first, sf001, cdc.CDC_INCREMENTAL_SYNC_SQL) is None
-    run_available(stream_cdc.start_incremental_sync(spark, root, root, store, f"{store}/ckpt2"))
+    run_available(stream_cdc.start_incremental_sync(spark, root, root, store, f"{store}/ckpt2", max_files_per_trigger=1))
     assert compare(stream_cdc.current_cells(spark, store), sf001, cdc.CDC_INCREMENTAL_SYNC_SQL) is None
 
 
