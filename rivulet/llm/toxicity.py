@@ -54,8 +54,8 @@ def subwords(roller: Roller, text: bytes) -> np.ndarray:
 
 def train(bodies: list[bytes], toxic: np.ndarray, width: int = 8, steps: int = 400, batch: int = 64, rate: float = 0.015, seed: int = 0) -> Model:
     """Fit embeddings and layer to the cross-entropy by gradient steps with momentum. One step size for all
-    subwords keeps rare ones from being learned by heart,
-    and a third of every batch is toxic, however rare that is. Without both classes every score is their share."""
+    subwords keeps rare ones from being learned by heart, and it falls to zero, so that the last batches don't
+    decide the result. A third of every batch is toxic, however rare that is. Without both classes every score is their share."""
     share = float(np.mean(toxic)) if len(toxic) else 0.0
     if share in (0.0, 1.0):
         return Model(np.zeros(1 << BUCKETS), 20.0 if share else -20.0)
@@ -86,7 +86,7 @@ def train(bodies: list[bytes], toxic: np.ndarray, width: int = 8, steps: int = 4
         for i, g in enumerate(slopes):
             mean[i] += 0.1 * (g - mean[i])
             power[i] += 0.01 * (float((g * g).mean()) - power[i])
-            params[i] -= rate * (mean[i] / (1 - 0.9**turn)) / (np.sqrt(power[i] / (1 - 0.99**turn)) + 1e-12)
+            params[i] -= rate * (1 - turn / steps) * (mean[i] / (1 - 0.9**turn)) / (np.sqrt(power[i] / (1 - 0.99**turn)) + 1e-12)
     table, layer, bias = params
     return Model((layer[:, 1] - layer[:, 0]) @ table, float(bias[1] - bias[0]))
 
