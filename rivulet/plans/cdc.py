@@ -20,6 +20,7 @@ from rivulet.sources.topics import read_topic
 
 RUNNING = 2  # sync config status: 0 new, 1 ready, 2 running
 ROW_OPS = ["INSERT", "UPDATE", "DELETE"]
+REPLICA_KEYS = ["database", "table", "pk"]
 
 # DuckDB: parsed change messages (m) and their data rows (change_rows).
 CHANGE_ROWS_SQL = r"""
@@ -151,10 +152,9 @@ def _order() -> F.Column:
     return F.struct(F.lit(1).alias("phase"), "partition", "offset", "pos")
 
 
-def cdc_latest_row_images(spark: SparkSession, root: str) -> DataFrame:
-    """Latest full row image per (database, table, primary key); deleted rows removed."""
-    rows = change_rows(decoded_messages(spark, root)).where(F.col("op").isin(ROW_OPS))
-    keyed = rows.select(
+def replica_changes(messages: DataFrame) -> DataFrame:
+    """INSERT/UPDATE/DELETE rows as whole-row images per ``REPLICA_KEYS``, with their order."""
+    return change_rows(messages).where(F.col("op").isin(ROW_OPS)).select(
         "database",
         "table",
         joined_key(F.transform("pk_names", lambda k: F.col("row")[k])).alias("pk"),
@@ -162,7 +162,11 @@ def cdc_latest_row_images(spark: SparkSession, root: str) -> DataFrame:
         (F.col("op") == "DELETE").alias("is_delete"),
         "row",
     )
-    return latest_row_images(keyed, ["database", "table", "pk"]).select("database", "table", "pk", "row")
+
+
+def cdc_latest_row_images(spark: SparkSession, root: str) -> DataFrame:
+    """Latest full row image per (database, table, primary key); deleted rows removed."""
+    return latest_row_images(replica_changes(decoded_messages(spark, root)), REPLICA_KEYS).select(*REPLICA_KEYS, "row")
 
 
 # ---------------------------------------------------------------- sync configuration

@@ -1,45 +1,64 @@
-"""Incremental sync as a stream: change messages routed by the live config into a cell store.
+"""Change messages as a stream into kept stores.
 
-Each micro-batch re-reads the sync config (never cached), drops messages whose exact value was
-delivered before (a hash of every seen value is kept beside the store), and appends the routed
-cell puts under its batch id. The store is resolved on read: per cell, the put with the largest
-change order wins. A re-run batch overwrites its own puts, and redelivered messages are skipped, so
-replays change nothing.
+Each micro-batch drops messages whose exact value was delivered before (a hash of every seen value is
+kept beside the store) and adds its changes under its batch id. A store is resolved on read: the largest
+change order wins. A re-run batch overwrites its own changes, and redelivered messages are skipped, so
+replays change nothing. There are two kinds:
+
+- a *cell store*, to which inserts add cells one by one;
+- an *image store*, which keeps whole rows. A delete stays there as a tombstone until ``compact`` writes the
+  surviving rows anew, with the position that each topic partition had reached. From then on changes up to
+  that position count as replays, so an older insert can't bring a deleted row back.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rivulet.session import work_dir
 from rivulet.functions.messages import decode_change_messages
-from rivulet.operators.cells import CELL_COLUMNS, put_cells
-from rivulet.plans.cdc import RUNNING, change_rows, config_row_key, first_deliveries, incremental_cells, route_by_config
+from rivulet.operators.cells import CELL_COLUMNS, explode_cells, latest_row_images, put_cells
+from rivulet.plans.cdc import (
+    REPLICA_KEYS,
+    RUNNING,
+    change_rows,
+    config_row_key,
+    first_deliveries,
+    incremental_cells,
+    replica_changes,
+    route_by_config,
+    row_image_changes,
+)
+from rivulet.session import work_dir
+from rivulet.sources.paths import exists
 from rivulet.sources.tables import read_table
 from rivulet.sources.topics import stream_topic
 from rivulet.streaming.runner import read_batches, run_available, write_batch
 
+CELL_ROW_KEYS = ["target", "row_key"]
 
-def start_incremental_sync(
-    spark: SparkSession, root: str, config_root: str, store_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
+
+def _start(
+    spark: SparkSession, root: str, store_dir: str, output: str, changes: Callable[[DataFrame], DataFrame], checkpoint: str, max_files: int | None
 ) -> StreamingQuery:
+    """Write ``changes`` of all messages that were not delivered before to ``<store_dir>/<output>``."""
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         msgs = decode_change_messages(first_deliveries(batch)).withColumn("_h", F.sha2(F.col("value"), 256))
         seen = read_batches(spark, f"{store_dir}/seen", "_h string").where(F.col("batch_id") < batch_id)
         fresh = msgs.join(seen.select("_h"), "_h", "left_anti").persist()
         try:
-            flows = read_table(spark, config_root, "sync_flows")  # re-read for every batch
-            routed = route_by_config(change_rows(fresh.drop("_h")), flows).where(F.col("status") == RUNNING)
-            cells = incremental_cells(routed.withColumn("row_key", config_row_key()))
-            write_batch(cells, f"{store_dir}/puts", batch_id)
+            write_batch(changes(fresh.drop("_h")), f"{store_dir}/{output}", batch_id)
             write_batch(fresh.select("_h"), f"{store_dir}/seen", batch_id)
         finally:
             fresh.unpersist()
 
     return (
-        stream_topic(spark, root, "canal_topic", max_files_per_trigger)
+        stream_topic(spark, root, "canal_topic", max_files)
         .writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -47,6 +66,19 @@ def start_incremental_sync(
     )
 
 
+def _routed(spark: SparkSession, config_root: str, messages: DataFrame) -> DataFrame:
+    """Rows of synced tables with their row keys. The sync config is read anew for every batch."""
+    flows = read_table(spark, config_root, "sync_flows")
+    return route_by_config(change_rows(messages), flows).where(F.col("status") == RUNNING).withColumn("row_key", config_row_key())
+
+
+def start_incremental_sync(
+    spark: SparkSession, root: str, config_root: str, store_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Inserts of synced tables into a cell store."""
+    return _start(spark, root, store_dir, "puts", lambda m: incremental_cells(_routed(spark, config_root, m)), checkpoint, max_files_per_trigger)
+
+
 def current_cells(spark: SparkSession, store_dir: str) -> DataFrame:
     puts = read_batches(spark, f"{store_dir}/puts")
     return put_cells(puts).select(*CELL_COLUMNS)
@@ -57,3 +89,78 @@ def cdc_incremental_sync_stream(spark: SparkSession, root: str, work: str | None
     store = f"{work}/store"
     run_available(start_incremental_sync(spark, root, root, store, f"{work}/checkpoint"))
     return current_cells(spark, store)
+
+
+# ---------------------------------------------------------------- image stores
+
+
+def start_synced_rows(
+    spark: SparkSession, root: str, config_root: str, store_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Inserts, updates and deletes of synced tables into an image store with ``CELL_ROW_KEYS``."""
+    return _start(spark, root, store_dir, "changes", lambda m: row_image_changes(_routed(spark, config_root, m)), checkpoint, max_files_per_trigger)
+
+
+def start_replicas(spark: SparkSession, root: str, store_dir: str, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """All row changes into an image store with ``REPLICA_KEYS``."""
+    return _start(spark, root, store_dir, "changes", replica_changes, checkpoint, max_files_per_trigger)
+
+
+def _compacted(spark: SparkSession, store_dir: str) -> tuple[int, dict[int, int]]:
+    """Last compaction (0: none) and the offset that it reached in each topic partition."""
+    path = f"{store_dir}/positions"
+    if not exists(spark, path):
+        return 0, {}
+    rows = spark.read.schema("partition int, offset bigint, version int").parquet(path)
+    last = rows.agg(F.max("version")).first()[0] or 0
+    return last, {r["partition"]: r["offset"] for r in rows.where(F.col("version") == last).collect()}
+
+
+def stored_changes(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The rows of the last compaction and all changes since, tombstones included."""
+    changes = read_batches(spark, f"{store_dir}/changes").drop("batch_id")
+    version, reached = _compacted(spark, store_dir)
+    if not version:
+        return changes
+    partition, offset = F.col("order.partition"), F.col("order.offset")
+    later = reduce(lambda a, b: a | b, [(partition == p) & (offset > o) for p, o in reached.items()], ~partition.isin(list(reached)))
+    return spark.read.schema(changes.schema).parquet(f"{store_dir}/rows/version={version}").unionByName(changes.where(later))
+
+
+def current_rows(spark: SparkSession, store_dir: str, keys: list[str]) -> DataFrame:
+    """Latest image of every row that is not deleted."""
+    return latest_row_images(stored_changes(spark, store_dir), keys)
+
+
+def compact(spark: SparkSession, store_dir: str, keys: list[str]) -> None:
+    """Write the surviving rows as a table and leave the tombstones out.
+
+    A compaction counts once its positions are written; one that fails before changes nothing. Partitions
+    must arrive in offset order. Earlier files stay where they are, and readers skip what is in them.
+    """
+    version, reached = _compacted(spark, store_dir)
+    changes = stored_changes(spark, store_dir)
+    rows = latest_row_images(changes.withColumn("_at", F.col("order")), keys).withColumnRenamed("_at", "order")
+    rows.withColumn("is_delete", F.lit(False)).write.mode("overwrite").parquet(f"{store_dir}/rows/version={version + 1}")
+    ends = changes.groupBy(F.col("order.partition").alias("partition")).agg(F.max("order.offset").alias("offset")).collect()
+    reached = reached | {r["partition"]: max(r["offset"], reached.get(r["partition"], -1)) for r in ends}
+    positions = spark.createDataFrame(list(reached.items()), "partition int, offset bigint").coalesce(1)
+    if reached:
+        positions.write.mode("overwrite").parquet(f"{store_dir}/positions/version={version + 1}")
+
+
+def cdc_apply_changes_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Cells of all synced rows after inserts, updates (which replace the row) and deletes."""
+    work = work or work_dir(spark, "cdc_apply_changes_stream")
+    store = f"{work}/store"
+    run_available(start_synced_rows(spark, root, root, store, f"{work}/checkpoint"))
+    return explode_cells(current_rows(spark, store, CELL_ROW_KEYS)).select(*CELL_COLUMNS)
+
+
+def cdc_latest_row_images_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Replicas of all source tables, written as a table: the latest image per primary key."""
+    work = work or work_dir(spark, "cdc_latest_row_images_stream")
+    store = f"{work}/store"
+    run_available(start_replicas(spark, root, store, f"{work}/checkpoint"))
+    compact(spark, store, REPLICA_KEYS)
+    return current_rows(spark, store, REPLICA_KEYS).select(*REPLICA_KEYS, "row")

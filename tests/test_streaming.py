@@ -1,19 +1,23 @@
 """Streams over several micro-batches equal the batch jobs; restarts and replays change nothing."""
 
+import json
 import os
 import tempfile
 import time
+from datetime import datetime
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rivulet.operators.cells import CELL_COLUMNS, explode_cells
 from rivulet.oracle import compare
 from rivulet.plans import cdc, messages, orders, ticks
 from rivulet.sources import jdbc
+from rivulet.sources.topics import TOPIC_SCHEMA
 from rivulet.streaming import cdc as stream_cdc
 from rivulet.streaming import orders as stream_orders
 from rivulet.streaming.runner import run_available
-from rivulet.streaming.ticks import window_late_firings_stream
+from rivulet.streaming.ticks import metric_minute_counts_stream, window_late_firings_stream
 from rivulet.streaming.topics import read_user_table, start_user_upsert
 
 
@@ -117,3 +121,64 @@ def test_running_word_text_over_batches_equals_batch(spark, sf001):
     rows = spark.read.parquet(f"{work}/out/rows").drop("batch_id")
     assert compare(rows, sf001, words.RUNNING_WORD_COUNT_SQL) is None
     assert spark.read.text(f"{work}/out/text").count() == rows.count()
+
+
+def _made_up_change(offset, kind, **row):
+    """A change message of the made-up table shop.parts, as a topic record."""
+    value = json.dumps({"database": "shop", "table": "parts", "type": kind, "pkNames": ["id"], "isDdl": False, "data": [row], "id": offset, "ts": 0})
+    return "canal", 0, offset, datetime(2024, 1, 1), b"shop.parts", value.encode()
+
+
+def _add_file(spark, root, records):
+    spark.createDataFrame(records, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/canal_topic.parquet")
+
+
+def test_replica_keeps_deletes_through_restart_replay_and_compaction(spark):
+    root, store = _fresh("parts"), _fresh("store")
+    keys = cdc.REPLICA_KEYS
+
+    def sync(checkpoint="ckpt"):
+        run_available(stream_cdc.start_replicas(spark, root, store, f"{store}/{checkpoint}"))
+        return {r["pk"]: r["row"]["n"] for r in stream_cdc.current_rows(spark, store, keys).collect()}
+
+    first = [_made_up_change(1, "INSERT", id="1", n="a"), _made_up_change(2, "INSERT", id="2", n="b")]
+    _add_file(spark, root, first)
+    assert sync() == {"1": "a", "2": "b"}
+    _add_file(spark, root, [_made_up_change(3, "DELETE", id="1", n="a"), _made_up_change(4, "UPDATE", id="2", n="c")])
+    assert sync() == {"2": "c"}
+    # The same bytes at a later offset, and an insert older than the delete that arrives after it.
+    again = ("canal", 0, 5, *first[0][3:])
+    _add_file(spark, root, [again, _made_up_change(0, "INSERT", id="1", n="old")])
+    assert sync() == {"2": "c"}
+    assert stream_cdc.stored_changes(spark, store).where("is_delete").count() == 1
+
+    stream_cdc.compact(spark, store, keys)
+    assert [r["pk"] for r in stream_cdc.stored_changes(spark, store).collect()] == ["2"]
+    assert sync("ckpt2") == {"2": "c"}  # everything is read again
+    _add_file(spark, root, [_made_up_change(6, "INSERT", id="1", n="new")])
+    assert sync() == {"1": "new", "2": "c"}
+    stream_cdc.compact(spark, store, keys)
+    assert sync() == {"1": "new", "2": "c"}
+
+
+def test_synced_rows_over_batches_compaction_and_replay(spark, sf001):
+    root = _split_table(spark, sf001, "canal_topic", "offset", 3, _fresh("canal"))
+    store = _fresh("store")
+
+    def cells():
+        return explode_cells(stream_cdc.current_rows(spark, store, stream_cdc.CELL_ROW_KEYS)).select(*CELL_COLUMNS)
+
+    for checkpoint in ("ckpt1", "ckpt2"):
+        run_available(stream_cdc.start_synced_rows(spark, root, sf001, store, f"{store}/{checkpoint}", max_files_per_trigger=1))
+        assert compare(cells(), sf001, cdc.CDC_APPLY_CHANGES_SQL) is None
+        stream_cdc.compact(spark, store, stream_cdc.CELL_ROW_KEYS)
+        assert compare(cells(), sf001, cdc.CDC_APPLY_CHANGES_SQL) is None
+
+
+def test_metric_minutes_and_late_points_are_all_points(spark, sf001):
+    work = _fresh("work")
+    counts = metric_minute_counts_stream(spark, sf001, work)
+    assert compare(counts, sf001, messages.METRIC_MINUTE_COUNTS_SQL) is None
+    late = spark.read.parquet(f"{work}/late").count()
+    points = messages.timed_points(messages.metric_topic(spark, sf001)).count()
+    assert late > 0 and counts.agg(F.sum("cnt")).first()[0] + late == points
