@@ -228,9 +228,11 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 200, gram: int = 72, wh
     wanted = marks(wanted, "runs", "start", "n", "anchor", "lone", "crowded")
     pieces = work.save(attach(docs, wanted, "inner").mapInArrow(_cut_pieces(window), _PIECES), "pieces")
 
-    whole = shared.where("plain").unionByName(
-        shared.where("not plain").join(distinct.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
-    )
+    # A passage may stand in a large part of all texts: its runs are dealt in shares of about CROWDED.
+    shares = F.floor(F.col("places") / CROWDED).cast("int") + 1
+    repeated = distinct.where("copies > 1").select("anchor", "content", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"))
+    runs = shared.where("not plain").withColumn("share", F.pmod(F.hash("doc_id", "start"), shares))
+    whole = shared.where("plain").unionByName(runs.join(repeated, ["anchor", "content", "share"], "left_semi").drop("share").select(shared.columns))
     whole = whole.select("doc_id", "text_hash", "start", (F.col("start") + F.col("n") + (window - 1)).cast("int").alias("end"))
     edges = (
         pieces.where("piece is not null")
