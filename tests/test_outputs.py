@@ -168,3 +168,15 @@ def test_updating_sql_is_refused(spark, sf001, fresh):
     lines = stream_lines_table(spark, sf001, "order_lines")
     with pytest.raises(AnalysisException):
         run_available(start_continuous_sql(spark, lines, "SELECT user_id, count(*) FROM {view} GROUP BY user_id", fresh(), fresh()))
+
+
+def test_goods_snapshot_reads_a_database_in_key_ranges(spark, sf001, tmp_path):
+    from rivulet.plans import db, goods
+    from rivulet.sources import jdbc
+
+    url = db.fresh_url("goods_snapshot")
+    columns = '"goodsId" BIGINT, "goodsName" CLOB, "sellingPrice" DECIMAL(18,2), "goodsStock" INT, "appraiseNum" INT'
+    jdbc.execute(spark, url, [f"CREATE TABLE goods ({columns})"])
+    jdbc.append(goods.goods(spark, sf001), url, "goods")
+    cells = db.goods_snapshot_from_db(spark, url, k=7, target_dir=f"{tmp_path}/cells")
+    assert compare(cells, sf001, goods.GOODS_FULL_SNAPSHOT_SQL) is None
