@@ -27,6 +27,12 @@ def dot(a: str, b: str):
     return F.aggregate(both, F.lit(0.0), lambda s, x: s + x)
 
 
+def unit(x: np.ndarray) -> np.ndarray:
+    """Rows scaled to length 1, in double precision."""
+    x = x.astype(np.float64)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
 def learn_rotation(x: np.ndarray, bits: int, rounds: int = 50, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Mean, and a projection to ``bits`` directions whose signs lose least of the centred vectors.
 
@@ -46,7 +52,7 @@ def learn_rotation(x: np.ndarray, bits: int, rounds: int = 50, seed: int = 0) ->
 def _code(mean: np.ndarray, axes: np.ndarray):
     def run(batches):
         for x in batches:
-            seen = (np.stack(x["vector"].to_numpy()).astype(np.float64) - mean) @ axes >= 0
+            seen = (unit(np.stack(x["vector"].to_numpy())) - mean) @ axes >= 0
             bits = np.zeros((len(x), BITS), dtype=bool)
             bits[:, : seen.shape[1]] = seen
             yield x[["node", "label"]].assign(code=np.packbits(bits, axis=1, bitorder="little").view("<i8").ravel())
@@ -63,7 +69,7 @@ def near_vectors(
     Two vectors link if their labels are equal and not null and their cosine is at least ``min_cosine``.
     Candidates are vectors whose codes of 64 bits differ in fewer than ``2 * tables`` bits: then one of
     ``tables`` equal parts of the code differs in one bit at most, and a table of that part finds them. The
-    original vectors decide. ``tables`` trades recall for work; nothing found is left out.
+    original vectors decide. Codes are taken from the directions, as lengths don't count for the cosine. ``tables`` trades recall for work; nothing found is left out.
 
     Equal vectors of a label are one entry with a count, so copies cost no pairs. Vectors that are null,
     zero or hold null or non-finite components, and rows with a null label, link with nothing. Vectors of
@@ -79,7 +85,7 @@ def near_vectors(
     if not len(sample):
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     size = int(np.bincount(lengths).argmax())
-    mean, axes = learn_rotation(np.stack(sample[lengths == size]).astype(np.float64), min(BITS, size))
+    mean, axes = learn_rotation(unit(np.stack(sample[lengths == size])), min(BITS, size))
     entries = entries.where(F.size("vector") == size)
     codes = work.save(entries.select("node", "label", "vector").mapInPandas(_code(mean, axes), f"node long, label {dict(entries.dtypes)['label']}, code long"), "codes")
 

@@ -26,6 +26,15 @@ def _usable(rows):
     return [r for r in rows if r[0] < 500 or r[0] == 505]
 
 
+def test_scaled_copies_link(spark):
+    """Made-up vectors off the origin, each with a copy of half its length: the cosine of both is 1."""
+    x = np.float32(np.random.default_rng(3).normal(size=(300, 64)) / 8 + np.eye(64)[0] / 2)
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(np.vstack([x, x / 2]))]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert {r.vec_id: r.component_id for r in got} == {i: i % 300 for i in range(600)}
+    assert all(r.n_links == 1 for r in got)
+
+
 def test_links_and_components_match_all_pairs(spark, rows):
     got = {r.vec_id: r for r in near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert len(got) == len(rows)
