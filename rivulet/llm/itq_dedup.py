@@ -12,6 +12,8 @@ from rivulet.llm.components import components
 #: Vectors that the rotation is learned from, at most; every vector is then coded and compared.
 SAMPLE = 20_000
 BITS = 64
+#: Steps a unit of length in the coordinates that pairs are tried by: -1 to 1 fits in a byte.
+STEPS = 127
 
 
 def usable(vector: str):
@@ -52,14 +54,33 @@ def learn_rotation(x: np.ndarray, bits: int, rounds: int = 50, seed: int = 0) ->
 def _code(mean: np.ndarray, axes: np.ndarray):
     def run(batches):
         for x in batches:
-            seen = (unit(np.stack(x["vector"].to_numpy())) - mean) @ axes >= 0
+            vectors = unit(np.stack(x["vector"].to_numpy()))
+            seen = (vectors - mean) @ axes >= 0
             bits = np.zeros((len(x), BITS), dtype=bool)
             bits[:, : seen.shape[1]] = seen
-            yield x[["node", "label"]].assign(code=np.packbits(bits, axis=1, bitorder="little").view("<i8").ravel())
+            some = vectors @ axes[:, ::8]
+            place = np.zeros((len(x), 8), dtype=np.uint8)
+            place[:, : some.shape[1]] = np.clip(np.floor((some + 1) * STEPS), 0, 2 * STEPS)
+            code = np.packbits(bits, axis=1, bitorder="little")
+            yield x[["node", "label"]].assign(code=code.view("<i8").ravel(), place=place.view("<i8").ravel())
 
     return run
 
 
+def _may_link(a: str, b: str, min_cosine: float):
+    """False only for pairs whose cosine is below ``min_cosine``.
+
+    Vectors of length 1 are at most ``sqrt(2 - 2 * cosine)`` apart, and no farther along a few of the axes.
+    Whole steps can add less than one step to a difference.
+    """
+    total = F.lit(0)
+    for i in range(0, 64, 8):
+        x, y = (F.shiftrightunsigned(c, i).bitwiseAND(F.lit(255)).cast("int") for c in (a, b))
+        more = F.greatest(F.abs(x - y) - 1, F.lit(0))
+        total = total + more * more
+    return total <= STEPS**2 * (2 - 2 * min_cosine) + 0.01
+
+
 def near_vectors(
     vectors: DataFrame, min_cosine: float = 0.98, tables: int = 4, seed: int = 0
 ) -> DataFrame:
@@ -67,9 +88,9 @@ def near_vectors(
     (``vec_id``, ``embedding``, ``label``).
 
     Two vectors link if their labels are equal and not null and their cosine is at least ``min_cosine``.
-    Candidates are vectors whose codes of 64 bits differ in fewer than ``2 * tables`` bits: then one of
-    ``tables`` equal parts of the code differs in one bit at most, and a table of that part finds them. The
-    original vectors decide. Codes are taken from the directions, as lengths don't count for the cosine. ``tables`` trades recall for work; nothing found is left out.
+    Candidates are vectors whose codes of 64 bits have one of ``tables`` equal parts that differs in one bit at
+    most: a table of that part finds them. This holds for all codes that differ in fewer than ``2 * tables``
+    bits, and for many others. The original vectors decide. Codes are taken from the directions, as lengths don't count for the cosine. ``tables`` trades recall for work; nothing found is left out.
 
     Equal vectors of a label are one entry with a count, so copies cost no pairs. Vectors that are null,
     zero or hold null or non-finite components, and rows with a null label, link with nothing. Vectors of
@@ -87,16 +108,16 @@ def near_vectors(
     size = int(np.bincount(lengths).argmax())
     mean, axes = learn_rotation(unit(np.stack(sample[lengths == size])), min(BITS, size))
     entries = entries.where(F.size("vector") == size)
-    codes = work.save(entries.select("node", "label", "vector").mapInPandas(_code(mean, axes), f"node long, label {dict(entries.dtypes)['label']}, code long"), "codes")
+    codes = work.save(entries.select("node", "label", "vector").mapInPandas(_code(mean, axes), f"node long, label {dict(entries.dtypes)['label']}, code long, place long"), "codes")
 
     width = BITS // tables
     part = [F.shiftrightunsigned("code", i * width).bitwiseAND(F.lit((1 << width) - 1)) for i in range(tables)]
-    index = codes.select("node", "label", "code", F.posexplode(F.array(*part)).alias("table", "part"))
+    index = codes.select("node", "label", "place", F.posexplode(F.array(*part)).alias("table", "part"))
     flips = F.array(*[F.lit(x) for x in (0, *(1 << i for i in range(width)))])
     asks = index.withColumn("flip", F.explode(flips)).withColumn("part", F.col("part").bitwiseXOR(F.col("flip")))
-    asks = asks.select("label", "table", "part", F.col("node").alias("a"), F.col("code").alias("code_a"))
+    asks = asks.select("label", "table", "part", F.col("node").alias("a"), F.col("place").alias("place_a"))
     met = asks.join(index.withColumnRenamed("node", "b"), ["label", "table", "part"])
-    met = met.where((F.col("a") < F.col("b")) & (F.bit_count(F.col("code_a").bitwiseXOR(F.col("code"))) < 2 * tables))
+    met = met.where((F.col("a") < F.col("b")) & _may_link("place_a", "place", min_cosine))
     full = entries.select("node", "vector", "copies", F.sqrt(dot("vector", "vector")).alias("norm"))
     a = full.select(*[F.col(c).alias(d) for c, d in zip(full.columns, ("a", "va", "copies_a", "norm_a"), strict=True)])
     b = full.select(*[F.col(c).alias(d) for c, d in zip(full.columns, ("b", "vb", "copies_b", "norm_b"), strict=True)])

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from rivulet.llm.itq_dedup import near_vectors
+from rivulet.llm.itq_dedup import learn_rotation, near_vectors, unit
 from rivulet.llm.nearest import nearest
 
 SCHEMA = "vec_id long, embedding array<float>, label int, node string, list string"
@@ -35,6 +35,24 @@ def test_scaled_copies_link(spark):
     assert all(r.n_links == 1 for r in got)
 
 
+def test_pairs_found_by_a_table_are_decided_by_cosine(spark):
+    """Made-up pairs just above the limit, off the origin: many codes differ in 8 bits or more."""
+    rng = np.random.default_rng(1)
+    a = unit(rng.normal(size=(1000, 64)) / 8 + 2 * np.eye(64)[0])
+    side = rng.normal(size=a.shape)
+    side = unit(side - (side * a).sum(axis=1, keepdims=True) * a)
+    x = np.vstack([a, 0.9801 * a + np.sqrt(1 - 0.9801**2) * side])
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(x)]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    # What the tables find, from the same codes.
+    mean, axes = learn_rotation(x, 64)
+    differ = ((x[:1000] - mean) @ axes >= 0) != ((x[1000:] - mean) @ axes >= 0)
+    found = differ.reshape(1000, 4, 16).sum(axis=2).min(axis=1) <= 1
+    assert (found & (differ.sum(axis=1) >= 8)).sum() > 20
+    component = {r.vec_id: r.component_id for r in got}
+    assert np.mean([component[i + 1000] == i for i in np.flatnonzero(found)]) > 0.995
+
+
 def test_links_and_components_match_all_pairs(spark, rows):
     got = {r.vec_id: r for r in near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert len(got) == len(rows)
