@@ -98,12 +98,15 @@ def score(model: Model, roller: Roller, text: bytes) -> float:
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
-    """Train on rows of ``docs`` whose ``doc_id`` has a ``toxic`` label of 0 or 1, as many as ``SAMPLE`` allows."""
+    """Train on rows of ``docs`` whose ``doc_id`` has a ``toxic`` label of 0 or 1, as many as ``SAMPLE`` allows.
+
+    Of several texts under one ``doc_id`` the last in byte order counts, so repeated rows don't add to the sample."""
     known = labels.where("toxic in (0, 1) and doc_id is not null").select(F.col("doc_id").cast("long"), F.col("toxic").cast("int").alias("toxic"))
     order = [F.xxhash64("doc_id"), "doc_id"]
     some = [known.where(F.col("toxic") == x).orderBy(*order).limit(SAMPLE[x]) for x in (0, 1)]
     chosen = F.broadcast(some[0].unionByName(some[1]))  # at most as many rows of two numbers as SAMPLE says
-    rows = texts(docs).join(chosen, "doc_id").select("doc_id", "text", "toxic").toPandas().sort_values("doc_id")
+    bodies = texts(docs).join(chosen, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text"))
+    rows = bodies.join(chosen, "doc_id").select("doc_id", "text", "toxic").toPandas().sort_values(["doc_id", "toxic"])
     return train([bytes(x) for x in rows["text"]], rows["toxic"].to_numpy(dtype=np.int64))
 
 

@@ -239,6 +239,14 @@ def test_toxicity_learns_misspelled_words(spark):
     assert toxicity.fit(docs, labels.where("toxic = 9")).bias < 0
 
 
+def test_toxicity_trains_on_one_text_of_an_id(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, f"made up {i}") for i in range(300)] + [(1, None), (2, "other"), (3, "no label")], "doc_id long, text string")
+    seen = []
+    monkeypatch.setattr(toxicity, "train", lambda bodies, toxic: seen.append((bodies, toxic.tolist())))
+    toxicity.fit(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int"))
+    assert seen == [([b"made up 99", b"other"], [1, 0])]
+
+
 def test_empty_tables_give_empty_results(empty, tokenizer):
     for out in (
         suffix_dedup.remove_repeated_bytes(empty), remove_repeated_words(empty), simhash_groups(empty), plan_mix(empty),
