@@ -14,7 +14,7 @@ from rivulet.llm import toxicity
 from rivulet.llm.common import Workspace, attach, prepare, text_hash
 from rivulet.llm.mixing import plan_mix
 from rivulet.llm.packing import pack
-from rivulet.llm.queries import TOXIC, tokenizer_file
+from rivulet.llm.queries import SEQUENCE, TOXIC, tokenizer_file
 from rivulet.llm.simhash_dedup import simhash_groups
 from rivulet.llm.suffix_dedup import remove_repeated_bytes
 from rivulet.sources.tables import read_table
@@ -62,7 +62,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token sequences of at most 1024 tokens: which piece of which document stands where."""
-    return pack(docs, tokenizer_file("byte_bpe_50k.json"), limit=1024, end_id=2)
+    return pack(docs, tokenizer_file("byte_bpe_50k.json"), end_id=2, **SEQUENCE)
 
 
 STAGES = [

@@ -23,6 +23,8 @@ from rivulet.sources.tables import read_table
 
 #: A text counts as toxic from this score on.
 TOXIC = 0.7
+#: Room of a sequence: tokens, documents, and the sum of squared lengths that attention costs.
+SEQUENCE = {"limit": 1024, "documents": 1024, "attention": 1024**2}
 
 
 def tokenizer_file(name: str) -> str:
@@ -76,7 +78,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents as token sequences of at most 1024 tokens."""
-    return pack(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), limit=1024, end_id=2)
+    return pack(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=2, **SEQUENCE)
 
 
 def _held_out():

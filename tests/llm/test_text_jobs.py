@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from rivulet.llm import licenses, suffix_dedup, toxicity, unigram_tokens
+import corpus_pipeline
+from rivulet.llm import licenses, queries, suffix_dedup, toxicity, unigram_tokens
 from rivulet.llm.mixing import plan_mix
 from rivulet.llm.packing import TokenIds, best_fit, pack
 from rivulet.llm.path_dedup import remove_repeated_words
@@ -183,6 +184,15 @@ def test_best_fit_keeps_every_limit():
         best_fit(np.array([101]), tokens=100)
 
 
+@pytest.mark.parametrize("module", [queries, corpus_pipeline])
+def test_sequences_are_packed_by_all_capacities(module, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", "")
+    monkeypatch.setattr(queries, "read_table", lambda *args: None)
+    monkeypatch.setattr(module, "pack", lambda docs, tokenizer, **room: room)
+    room = queries.packed_sequences(None, "") if module is queries else corpus_pipeline.pack_sequences(None, None, "")
+    assert (room["limit"], room["documents"], room["attention"]) == (1024, 1024, 1024**2)
+
+
 def test_notices_exact_and_misspelled(spark):
     texts = [
         "Licensed under CC-BY. All rights reserved; all  RIGHTS reserved",
