@@ -149,6 +149,27 @@ def test_text_and_csv_come_back_unchanged(spark, fresh):
     assert sorted(read_delimited(spark, f"{folder}/csv", "id bigint, name string").collect()) == sorted(rows.collect())
 
 
+def test_lines_of_one_file_are_read_by_several_tasks(spark, fresh):
+    """Made-up files, also with a byte order mark, carriage returns and broken UTF-8."""
+    folder = fresh()
+    files = {"long": b"".join(b"%d %s\n" % (i, b"x" * (i % 90)) for i in range(3000)), "a b%20\u00e4": b"\xef\xbb\xbfa\r\n\n\xffb", "mark": b"\xef\xbb\xbfa\n"}
+    for name, body in files.items():
+        with open(f"{folder}/{name}", "wb") as f:
+            f.write(body)
+    small = {"spark.sql.files.maxPartitionBytes": "10000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        rows = read_line_files(spark, folder).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    want = [(name, i, line) for name, body in files.items() for i, line in enumerate(body.decode("utf-8", "replace").split("\n"), 1)]
+    assert sorted((r.path, r.line_no, r.value) for r in rows) == sorted(want)
+    assert len({r.task for r in rows if r.path == "long"}) > 5
+
+
 def test_rows_spread_evenly_when_partitions_grow(spark, sf001):
     for job, n in ((partitions.partition_rescale_grow, 16), (partitions.partition_round_robin, 8)):
         sizes = [r["count"] for r in job(spark, sf001).groupBy("partition").count().collect()]
