@@ -12,6 +12,8 @@ from rivulet.session import configure, work_dir
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows of text in one Arrow batch: bounds the memory of a Python worker, also for long texts.
 _BATCH_ROWS = 1000
+# Bytes in one Arrow batch, for jobs that handle a batch as a whole. A single longer text is a batch of its own.
+_BATCH_BYTES = 4 << 20
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -23,6 +25,13 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def prepare_long_texts(spark: SparkSession) -> SparkSession:
+    """``prepare``, and batches that are also bounded by bytes."""
+    prepare(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
+    return spark
+
+
 class Workspace:
     """Tables of one run of one job, in a folder of its own below the shared checkpoint folder.
 

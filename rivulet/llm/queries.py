@@ -6,12 +6,13 @@ Every function reads ``<root>/<table>.parquet`` whole. ``documents`` has (doc_id
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import licenses, toxicity, unigram_tokens
+from rivulet.llm import byte_pairs, infilling, licenses, toxicity, unigram_tokens
 from rivulet.llm.itq_dedup import near_vectors
 from rivulet.llm.mixing import plan_mix
 from rivulet.llm.nearest import nearest
@@ -19,6 +20,7 @@ from rivulet.llm.packing import pack
 from rivulet.llm.path_dedup import remove_repeated_words
 from rivulet.llm.simhash_dedup import simhash_groups
 from rivulet.llm.suffix_dedup import remove_repeated_bytes
+from rivulet.llm.vector_codes import compress
 from rivulet.sources.tables import read_table
 
 #: A text counts as toxic from this score on.
@@ -91,3 +93,26 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.fit(docs, read_table(spark, root, "labels").where(~_held_out()))
     score = toxicity.toxicity(docs.select("doc_id", "text"), model)
     return score.select("doc_id", _held_out().alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector as 8 codebook entries, with its error, that of its label, and a hash of the codebooks."""
+    codes, books = compress(read_table(spark, root, "embeddings"), parts=8, entries=16, rounds=6)
+    labels = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    numbers = hashlib.sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    rows = codes.join(labels, codes["label"].eqNullSafe(labels["_label"]))
+    return rows.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(numbers).alias("codebooks_sha256"))
+
+
+def byte_pair_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of each document, and the text that they decode to."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    rows = byte_pairs.decode(byte_pairs.encode(read_table(spark, root, "documents"), ranks), ranks)
+    return rows.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def middle_infilling(spark: SparkSession, root: str) -> DataFrame:
+    """Each document with its middle moved to the end, and the text that this restores to."""
+    rows = infilling.fill_in_middle(read_table(spark, root, "documents"))
+    digests = [F.sha2(text.cast("binary"), 256) for text in (F.col("output"), infilling.restored())]
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digests[0].alias("output_sha256"), digests[1].alias("restored_sha256"))
