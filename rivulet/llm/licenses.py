@@ -74,7 +74,11 @@ class Notices:
             for start in sorted(starts):
                 if start + edits < done[i]:
                     continue
-                match = pattern.search(line, max(0, done[i], start - edits), min(len(line), start + len(words) + edits))
+                # A notice ends where a word ends, so the search stops at the last such place that it can reach.
+                stop = min(len(line), start + len(words) + edits)
+                if stop < len(line):
+                    stop = line.rfind(" ", max(0, start), stop + 1)
+                match = pattern.search(line, max(0, done[i], start - edits), stop) if stop >= 0 else None
                 if match:
                     wrong = sum(match.fuzzy_counts)
                     found.append({"label": label, "word": line.count(" ", 0, match.start()), "text": match[0], "edits": wrong, "similarity": 1 - wrong / len(words)})

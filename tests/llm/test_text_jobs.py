@@ -200,6 +200,8 @@ def test_notices_exact_and_misspelled(spark):
         "GNU General Public License",
         "cc bye, call rights reserved",
         None,
+        "licensed under cc bylaws; all rights reservedness",
+        "licensed under cc byy",  # misspelled on purpose
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r for r in licenses.summary(licenses.find_notices(docs)).collect()}
@@ -209,6 +211,7 @@ def test_notices_exact_and_misspelled(spark):
     assert got[2].labels == "gpl" and got[2].first_word == 1
     assert got[3].n_base == 0
     assert (got[4].n_words, got[4].score, got[4].labels) == (0, 0.0, "")
+    assert (got[5].labels, got[6].labels) == ("", "cc-by")
 
 
 def test_unigram_counts_match_a_search_of_all_cuts(docs, rows):
