@@ -25,10 +25,19 @@ def nonword_tokens(text: Column) -> Column:
     return _drop_empty(F.split(F.lower(text), NON_WORD, -1))
 
 
-def space_tokens(text: Column) -> Column:
-    """Split on single spaces with case kept: inner and leading empty tokens stay, trailing ones go."""
-    trimmed = F.regexp_replace(text, " +$", "")
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, " ", -1))
-
-
-TOKENIZERS = {"ws": space_tokens, "ws_lower": ws_lower_tokens, "nonword": nonword_tokens}
+def split_tokens(text: Column, separator: str) -> Column:
+    """What stands between the matches of ``separator``. A leading separator gives an empty token, and so does an
+    empty text; empty tokens at the end go, so a text of separators only has none."""
+    trimmed = F.regexp_replace(text, f"(?:{separator})$", "")
+    return (
+        F.when(text == "", F.array(F.lit("")))
+        .when(trimmed == "", F.array().cast("array<string>"))
+        .otherwise(F.split(trimmed, separator, -1))
+    )
+
+
+TOKENIZERS = {
+    "ws": lambda text: split_tokens(text, WHITE_SPACE),
+    "ws_lower": ws_lower_tokens,
+    "nonword": lambda text: split_tokens(F.lower(text), NON_WORD),
+}

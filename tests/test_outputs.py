@@ -170,6 +170,22 @@ def test_lines_of_one_file_are_read_by_several_tasks(spark, fresh):
     assert len({r.task for r in rows if r.path == "long"}) > 5
 
 
+def test_lines_stay_whole_when_the_number_of_cores_changes(spark, fresh):
+    """Made-up file in a folder with an apostrophe; the blocks of a second scan would start elsewhere."""
+    folder = f"{fresh()}/it's"
+    os.makedirs(folder)
+    with open(f"{folder}/long", "w") as f:
+        f.write("\n".join(f"{i} {'x' * (i % 90)}" for i in range(200_000)))
+    spark.conf.set("spark.sql.leafNodeDefaultParallelism", "3")
+    try:
+        rows = read_line_files(spark, folder)
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "17")
+        got = rows.where("path = 'long' and value like line_no - 1 || ' %'").agg(F.count("*"), F.count_distinct("line_no")).first()
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+    assert tuple(got) == (200_000, 200_000)
+
+
 def test_rows_spread_evenly_when_partitions_grow(spark, sf001):
     for job, n in ((partitions.partition_rescale_grow, 16), (partitions.partition_round_robin, 8)):
         sizes = [r["count"] for r in job(spark, sf001).groupBy("partition").count().collect()]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.keys import salted_row_key
 from rivulet.functions.messages import decode_user_messages
 from rivulet.functions.parsing import masked_user_rows, parse_order_lines, parse_ticks
-from rivulet.functions.text import nonword_tokens, space_tokens, ws_lower_tokens
+from rivulet.functions.text import TOKENIZERS, nonword_tokens
 
 
 def test_order_lines_validity(spark):
@@ -87,9 +87,11 @@ def test_user_message_integer_rules(spark):
 
 
 def test_tokenizers(spark):
-    df = spark.createDataFrame([("  Hé,llo  World\tX  ",), ("",)], "v string")
-    r = df.select(space_tokens(F.col("v")), ws_lower_tokens(F.col("v")), nonword_tokens(F.col("v"))).collect()
-    assert r[0][0] == ["", "", "Hé,llo", "", "World\tX"]
-    assert r[0][1] == ["hé,llo", "world", "x"]
-    assert r[0][2] == ["h", "llo", "world", "x"]
-    assert r[1][0] == [] and r[1][1] == [] and r[1][2] == []
+    lines = ["  Hé,llo  World\tX  ", "", " \t ", "a\t\x0b b", "..A-b.", "\r\n"]
+    rows = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, v string")
+    columns = [tokens(F.col("v")).alias(mode) for mode, tokens in TOKENIZERS.items()]
+    got = rows.orderBy("i").select(*columns, nonword_tokens(F.col("v")).alias("words")).collect()
+    assert [r.ws for r in got] == [["", "Hé,llo", "World", "X"], [""], [], ["a", "b"], ["..A-b."], []]
+    assert [r.ws_lower for r in got] == [["hé,llo", "world", "x"], [], [], ["a", "b"], ["..a-b."], []]
+    assert [r.nonword for r in got] == [["", "h", "llo", "world", "x"], [""], [], ["a", "b"], ["", "a", "b"], []]
+    assert [r.words for r in got] == [["h", "llo", "world", "x"], [], [], ["a", "b"], ["a", "b"], []]
