@@ -18,3 +18,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_folder(spark: SparkSession, path: str) -> bool:
     files, where = _at(spark, path)
     return files.exists(where) and files.getFileStatus(where).isDirectory()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Only for folders that the caller has made in the same run."""
+    files, where = _at(spark, path)
+    files.delete(where, True)

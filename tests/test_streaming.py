@@ -17,7 +17,13 @@ from rivulet.sources.topics import TOPIC_SCHEMA
 from rivulet.streaming import cdc as stream_cdc
 from rivulet.streaming import orders as stream_orders
 from rivulet.streaming.runner import run_available
-from rivulet.streaming.ticks import metric_minute_counts_stream, window_late_firings_stream
+from rivulet.streaming.ticks import (
+    LATE_WINDOW_CORRECTIONS_SQL,
+    late_window_corrections,
+    metric_minute_counts_stream,
+    run_tick_tagging,
+    window_late_firings_stream,
+)
 from rivulet.streaming.topics import read_user_table, start_user_upsert
 
 
@@ -58,8 +64,9 @@ def _split_table(spark, src_root, name, order_col, parts, dest_root):
 
 def test_exact_window_firings_over_batches_equal_batch(spark, sf001):
     root = _split_table(spark, sf001, "key_ticks", "seq", 4, _fresh("ticks"))
-    streamed = window_late_firings_stream(spark, root, _fresh("work"))
-    assert compare(streamed, sf001, ticks.WINDOW_LATE_FIRINGS_SQL) is None
+    for files in (None, 1):
+        streamed = window_late_firings_stream(spark, root, _fresh("work"), max_files_per_trigger=files)
+        assert compare(streamed, sf001, ticks.WINDOW_LATE_FIRINGS_SQL) is None
 
 
 def test_order_totals_stream_survives_restart(spark, sf001):
@@ -182,3 +189,72 @@ def test_metric_minutes_and_late_points_are_all_points(spark, sf001):
     late = spark.read.parquet(f"{work}/late").count()
     points = messages.timed_points(messages.metric_topic(spark, sf001)).count()
     assert late > 0 and counts.agg(F.sum("cnt")).first()[0] + late == points
+
+
+def _one_file_per(spark, source, name, target, column):
+    """A table as one file per value of ``column``, each newer than the one before."""
+    rows = spark.read.parquet(f"{source}/{name}.parquet")
+    made = f"{_fresh('part')}/rows"
+    rows.withColumn("_by", column).repartition(1).write.partitionBy("_by").parquet(made)
+    os.makedirs(f"{target}/{name}.parquet", exist_ok=True)
+    now = time.time() - 1000
+    values = sorted((f[4:] for f in os.listdir(made) if f.startswith("_by=")), key=int)
+    for i, value in enumerate(values):
+        file = next(f for f in os.listdir(f"{made}/_by={value}") if f.endswith(".parquet"))
+        os.replace(f"{made}/_by={value}/{file}", f"{target}/{name}.parquet/part-{value}.parquet")
+        os.utime(f"{target}/{name}.parquet/part-{value}.parquet", (now + i,) * 2)
+    return target
+
+
+def test_metric_minutes_wait_for_every_partition(spark, sf001):
+    """One file for each topic partition, one file a batch, and a restart in between."""
+    root, work = _one_file_per(spark, sf001, "metric_topic", _fresh("metrics"), F.col("partition")), _fresh("work")
+    last = f"{root}/metric_topic.parquet/part-5.parquet"
+    rows = spark.read.parquet(last)
+    middle = rows.approxQuantile("offset", [0.5], 0.0)[0]
+    halves = [rows.where(F.col("offset") <= middle), rows.where(F.col("offset") > middle)]
+    for i, half in enumerate(halves):
+        half.coalesce(1).write.parquet(f"{work}/half-{i}")
+    later = f"{root}/metric_topic.parquet/part-6.parquet"
+    for i, target in enumerate((last, later)):
+        os.replace(next(f"{work}/half-{i}/{f}" for f in os.listdir(f"{work}/half-{i}") if f.endswith(".parquet")), target)
+    away = f"{work}/part-6.parquet"
+    os.replace(later, away)
+    seen = metric_minute_counts_stream(spark, root, work, max_files_per_trigger=1)
+    assert seen.agg(F.sum("cnt")).first()[0] > 0
+    stored = spark.read.parquet(f"{work}/points/windows").groupBy("batch_id").agg(F.sum("cnt").alias("n")).collect()
+    assert {r.batch_id for r in stored} == {5}, "nothing is counted before all partitions were seen"
+    os.replace(away, later)
+    counts = metric_minute_counts_stream(spark, root, work, max_files_per_trigger=1)
+    assert compare(counts, sf001, messages.METRIC_MINUTE_COUNTS_SQL) is None
+    points = messages.timed_points(messages.metric_topic(spark, sf001)).count()
+    assert counts.agg(F.sum("cnt")).first()[0] + spark.read.parquet(f"{work}/late").count() == points
+
+
+def test_windows_store_figures_and_not_ticks(spark, sf001):
+    """Every tick ten times: ten times the counts, but no more stored rows for on-time ticks."""
+    ticks_read = spark.read.parquet(f"{sf001}/key_ticks.parquet")
+    many, work = _fresh("many"), _fresh("work")
+    copies = ticks_read.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(9)))).withColumn("seq", F.col("seq") * 10 + F.col("copy"))
+    copies.drop("copy").coalesce(1).write.parquet(f"{many}/key_ticks.parquet")
+    sizes = []
+    for root in (sf001, many):
+        windows = run_tick_tagging(spark, root, f"{work}/{len(sizes)}", 3000, 10000, 0)
+        sizes.append((spark.read.parquet(f"{windows.folder}/windows").where("tag = 'on_time'").count(), windows.on_time().agg(F.sum("cnt")).first()[0]))
+    assert sizes[1] == (sizes[0][0], 10 * sizes[0][1])
+
+
+def test_late_ticks_correct_their_windows_alone(spark, sf001):
+    root, work = _split_table(spark, sf001, "key_ticks", "seq", 3, _fresh("ticks")), _fresh("work")
+    last = f"{root}/key_ticks.parquet/part-002.parquet"
+    os.replace(last, f"{work}/away")
+    late_window_corrections(spark, root, work)
+    before = spark.read.parquet(f"{work}/corrections")
+    written = {r.path for r in before.select(F.input_file_name().alias("path")).distinct().collect()}
+    os.replace(f"{work}/away", last)
+    assert compare(late_window_corrections(spark, root, work), sf001, LATE_WINDOW_CORRECTIONS_SQL) is None
+    assert compare(late_window_corrections(spark, root, work), sf001, LATE_WINDOW_CORRECTIONS_SQL) is None
+    after = spark.read.parquet(f"{work}/corrections")
+    assert written < {r.path for r in after.select(F.input_file_name().alias("path")).distinct().collect()}
+    late = after.select("key", "window_start").distinct().count()
+    assert after.count() < 2 * late and late < run_tick_tagging(spark, root, work, 3000, 10000, 0).on_time().count()
