@@ -58,7 +58,8 @@ SELECT database_name, table_name, flow_id, hbase_table, row_key, status, status
 FROM sync_flows
 QUALIFY row_number() OVER (PARTITION BY database_name, table_name ORDER BY updated_at DESC, flow_id DESC) = 1"""
 
-_ROUTED_SQL = f"""{CHANGE_ROWS_SQL},
+# DuckDB: changes routed to a running config (routed), and their cells.
+ROUTED_CELLS_SQL = f"""{CHANGE_ROWS_SQL},
 routed AS (
   SELECT u.*, f.hbase_table AS target, f.family, f.uppercase_qualifier, f.row_key AS key_setting, f.status,
          '' || substr(md5(jk), 1, 8) || '_' || jk AS row_key
@@ -75,11 +76,11 @@ cells AS (
          CASE WHEN uppercase_qualifier THEN upper(e.key) ELSE e.key END AS qualifier, e.value AS value
   FROM routed, LATERAL (SELECT unnest(map_entries("row")) AS e) WHERE e.value IS NOT NULL)"""
 
-CDC_INCREMENTAL_SYNC_SQL = f"""WITH {_ROUTED_SQL}
+CDC_INCREMENTAL_SYNC_SQL = f"""WITH {ROUTED_CELLS_SQL}
 SELECT target, row_key, family, qualifier, value FROM cells WHERE op = 'INSERT'
 QUALIFY row_number() OVER (PARTITION BY target, row_key, family, qualifier ORDER BY partition DESC, "offset" DESC, pos DESC) = 1"""
 
-CDC_APPLY_CHANGES_SQL = f"""WITH {_ROUTED_SQL},
+CDC_APPLY_CHANGES_SQL = f"""WITH {ROUTED_CELLS_SQL},
 latest AS (SELECT target, row_key, partition, "offset", pos, op FROM routed WHERE op IN ('INSERT', 'UPDATE', 'DELETE')
            QUALIFY row_number() OVER (PARTITION BY target, row_key ORDER BY partition DESC, "offset" DESC, pos DESC) = 1)
 SELECT c.target, c.row_key, c.family, c.qualifier, c.value

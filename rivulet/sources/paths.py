@@ -20,6 +20,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(where) and files.getFileStatus(where).isDirectory()
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Paths of what lies directly in a folder; none if it is missing."""
+    files, where = _at(spark, path)
+    return [str(f.getPath()) for f in files.listStatus(where)] if files.exists(where) else []
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder. Only for folders that the caller has made in the same run."""
     files, where = _at(spark, path)

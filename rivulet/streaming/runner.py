@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rivulet.sources.paths import exists, is_folder
+from rivulet.sources.paths import exists, is_folder, remove
+
+# Folders that this run has written. It deletes no others.
+_written: set[str] = set()
 
 
 def batch_path(out_dir: str, batch_id: int) -> str:
@@ -20,7 +23,19 @@ def batch_path(out_dir: str, batch_id: int) -> str:
 
 def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
     """Idempotent per-batch write."""
-    df.write.mode("overwrite").parquet(batch_path(out_dir, batch_id))
+    write_folder(df, batch_path(out_dir, batch_id))
+
+
+def write_folder(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").parquet(path)
+    _written.add(path)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that is no longer read, if this run has written it. Others stay for their owner."""
+    if path in _written:
+        remove(spark, path)
+        _written.remove(path)
 
 
 def pace(interval: str | None) -> dict:
@@ -29,6 +44,15 @@ def pace(interval: str | None) -> dict:
     return {"processingTime": interval} if interval else {"availableNow": True}
 
 
+def run_until_read(query: StreamingQuery) -> StreamingQuery:
+    """Let a query that runs at intervals read all input that is there, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return query
+
+
 def run_available(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
     """Wait until an ``availableNow`` query has consumed everything present at its start."""
     query.awaitTermination(timeout_s)

@@ -6,6 +6,8 @@ import tempfile
 import time
 from datetime import datetime
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -191,6 +193,56 @@ def test_metric_minutes_and_late_points_are_all_points(spark, sf001):
     assert late > 0 and counts.agg(F.sum("cnt")).first()[0] + late == points
 
 
+def test_cell_store_follows_its_tables(spark, sf001):
+    """Three batches, a config that changes between them, a restart, a batch that runs again, and compaction."""
+    root, work = _split_table(spark, sf001, "canal_topic", "offset", 3, _fresh("canal")), _fresh("work")
+    topic, store, away = f"{root}/canal_topic.parquet", f"{work}/store", _fresh("away")
+    flows = spark.read.parquet(f"{sf001}/sync_flows.parquet")
+    held = [f"part-00{i}.parquet" for i in (1, 2)]
+    for f in held:
+        os.replace(f"{topic}/{f}", f"{away}/{f}")
+    # At first no table is synced, by a made-up config; then the real one comes.
+    flows.withColumn("status", F.lit(0)).coalesce(1).write.parquet(f"{work}/flows-0")
+    flows.coalesce(1).write.parquet(f"{work}/flows-1")
+    config = _fresh("config")
+
+    def sync(version):
+        os.symlink(f"{work}/flows-{version}", f"{config}/sync_flows.parquet.new")
+        os.replace(f"{config}/sync_flows.parquet.new", f"{config}/sync_flows.parquet")
+        run_available(stream_cdc.start_synced_rows(spark, root, config, store, f"{work}/ckpt", max_files_per_trigger=1))
+        return stream_cdc.stored_cells(spark, store)
+
+    assert sync(0).count() == 0
+    os.replace(f"{away}/{held[0]}", f"{topic}/{held[0]}")
+    assert sync(1).count() > 0
+    stream_cdc.compact(spark, store, stream_cdc.CELL_ROW_KEYS)
+    assert stream_cdc.stored_changes(spark, store).where("is_delete").count() == 0
+    os.replace(f"{away}/{held[1]}", f"{topic}/{held[1]}")
+    first = sorted(map(str, sync(1).collect()))
+    for name in ("2", ".2.crc"):  # as if the last batch had not been finished
+        os.replace(f"{work}/ckpt/commits/{name}", f"{away}/{name}")
+    assert sorted(map(str, sync(1).collect())) == first
+    for rows, changes in (({"version=1", "version=2"}, {"batch_id=2"}), ({"version=2", "version=3"}, set())):
+        stream_cdc.compact(spark, store, stream_cdc.CELL_ROW_KEYS)
+        assert sorted(map(str, stream_cdc.stored_cells(spark, store).collect())) == first
+        assert set(os.listdir(f"{store}/rows")) == rows and set(os.listdir(f"{store}/changes")) == changes
+    # The messages of the first file came before the config; none of them is in the store, nor is a repeat of one.
+    values = spark.read.parquet(f"{topic}/part-000.parquet").select("value").distinct()
+    late = spark.read.parquet(*[f"{topic}/{f}" for f in held]).join(values, "value", "left_anti")
+    late.coalesce(1).write.parquet(f"{work}/late/canal_topic.parquet")
+    flows.coalesce(1).write.parquet(f"{work}/late/sync_flows.parquet")
+    assert first == sorted(map(str, stream_cdc.cdc_update_cells_stream(spark, f"{work}/late").collect()))
+
+
+def test_cell_store_equals_sql_and_needs_row_keys(spark, sf001, odd_root):
+    for root in (sf001, odd_root):
+        assert compare(stream_cdc.cdc_update_cells_stream(spark, root), root, stream_cdc.CDC_UPDATE_CELLS_SQL) is None
+    config = _fresh("config")
+    spark.read.parquet(f"{sf001}/sync_flows.parquet").withColumn("row_key", F.lit(None).cast("string")).write.parquet(f"{config}/sync_flows.parquet")
+    with pytest.raises(StreamingQueryException, match="no row_key"):
+        run_available(stream_cdc.start_synced_rows(spark, sf001, config, _fresh("store"), f"{config}/ckpt"))
+
+
 def _one_file_per(spark, source, name, target, column):
     """A table as one file per value of ``column``, each newer than the one before."""
     rows = spark.read.parquet(f"{source}/{name}.parquet")
