@@ -18,6 +18,7 @@ from rivulet.sources import jdbc
 from rivulet.sources.topics import TOPIC_SCHEMA
 from rivulet.streaming import cdc as stream_cdc
 from rivulet.streaming import orders as stream_orders
+from rivulet.streaming.indicators import BUYERS_BY_ORDER_COUNT_SQL, ORDER_INDICATORS_SQL, OrderIndicators, buyers_by_order_count
 from rivulet.streaming.runner import run_available
 from rivulet.streaming.ticks import (
     LATE_WINDOW_CORRECTIONS_SQL,
@@ -310,3 +311,60 @@ def test_late_ticks_correct_their_windows_alone(spark, sf001):
     assert written < {r.path for r in after.select(F.input_file_name().alias("path")).distinct().collect()}
     late = after.select("key", "window_start").distinct().count()
     assert after.count() < 2 * late and late < run_tick_tagging(spark, root, work, 3000, 10000, 0).on_time().count()
+
+
+def _made_up_order(offset, kind, order, **row):
+    """A change message of a made-up order."""
+    row = {"orderId": order, "userId": "7", "goodsMoney": "1.50", "realTotalMoney": None, "createTime": "2024-01-01 10:00:00", "province": "A"} | row
+    value = json.dumps({"database": "shop", "table": "order_info", "type": kind, "pkNames": ["orderId"], "data": [row], "id": offset})
+    return "canal", 0, offset, datetime(2024, 1, 1), None, value.encode()
+
+
+def test_indicators_withdraw_what_an_order_counted_for(spark):
+    root, work = _fresh("orders"), _fresh("work")
+    indicators = OrderIndicators(spark, f"{work}/store", merge_every=2)
+
+    def after(*records):
+        _add_file(spark, root, records)
+        run_available(indicators.start(root, f"{work}/ckpt"))
+        return sorted((r.province, r.orders, r.buyers, float(r.goods_money), r.real_money) for r in indicators.current().collect())
+
+    first = _made_up_order(1, "INSERT", "1")
+    assert after(first, _made_up_order(2, "INSERT", "2"), _made_up_order(3, "INSERT", "3", userId="8")) == [("A", 3, 2, 4.5, None)]
+    assert after(_made_up_order(4, "UPDATE", "1", province="B")) == [("A", 2, 2, 3.0, None), ("B", 1, 1, 1.5, None)]
+    assert after(_made_up_order(5, "delete", "3", userId="8")) == [("A", 1, 1, 1.5, None), ("B", 1, 1, 1.5, None)]
+    # The first message once more: order 1 does not come back to A.
+    assert after(("canal", 0, 6, *first[3:])) == [("A", 1, 1, 1.5, None), ("B", 1, 1, 1.5, None)]
+    assert after(_made_up_order(7, "DELETE", "1"), _made_up_order(8, "INSERT", "3", userId="9")) == [("A", 2, 2, 3.0, None)]
+    assert sorted(os.listdir(f"{work}/store/orders/merged")) == ["batch_id=1", "batch_id=3"]
+    assert sorted(os.listdir(f"{work}/store/orders/added")) == ["batch_id=2", "batch_id=3", "batch_id=4"]
+
+
+def test_indicators_over_batches_and_a_repeated_batch_equal_sql(spark, sf001):
+    root, work = _split_table(spark, sf001, "canal_topic", "offset", 4, _fresh("canal")), _fresh("work")
+    indicators = OrderIndicators(spark, f"{work}/store", merge_every=3)
+    run_available(indicators.start(root, f"{work}/ckpt", max_files_per_trigger=1))
+    assert compare(indicators.current(), sf001, ORDER_INDICATORS_SQL) is None
+    for name in ("3", ".3.crc"):  # as if the last batch had not been finished
+        os.replace(f"{work}/ckpt/commits/{name}", f"{root}/{name}")
+    run_available(OrderIndicators(spark, f"{work}/store", merge_every=3).start(root, f"{work}/ckpt"))
+    assert compare(indicators.current(), sf001, ORDER_INDICATORS_SQL) is None
+
+
+def test_changelogs_of_order_counts_equal_the_batch_result(spark, sf001):
+    """Three batches, the last after a restart: added less withdrawn rows are the result, for users and for counts."""
+    root, work = _split_table(spark, sf001, "order_lines", "line_no", 3, _fresh("lines")), _fresh("work")
+    last = f"{root}/order_lines.parquet/part-002.parquet"
+    os.replace(last, f"{work}/away")
+    buyers_by_order_count(spark, root, work, max_files_per_trigger=1)
+    os.replace(f"{work}/away", last)
+    assert compare(buyers_by_order_count(spark, root, work), sf001, BUYERS_BY_ORDER_COUNT_SQL) is None
+    sign = F.when(F.col("add"), 1).otherwise(-1)
+    changes = spark.read.parquet(f"{work}/counts/changelog")
+    assert changes.select("batch_id").distinct().count() == 3 and changes.where("not add").count() > 0
+    net = changes.groupBy("orders", "users").agg(F.sum(sign).alias("n")).where("n <> 0")
+    assert net.where("n <> 1").count() == 0
+    assert compare(net.select("orders", "users"), sf001, BUYERS_BY_ORDER_COUNT_SQL) is None
+    users = spark.read.parquet(f"{work}/counts/users").groupBy("user_id", "orders").agg(F.sum(sign).alias("n")).where("n <> 0")
+    counts = orders.valid_orders(orders.order_lines(spark, sf001)).groupBy("user_id").count()
+    assert sorted((r.user_id, r.orders, r.n) for r in users.collect()) == sorted((*r, 1) for r in counts.collect())
