@@ -17,14 +17,19 @@ STUDENTS_SQL = """
 SELECT id, name, password, age FROM students"""
 
 # Null is written as the conventional marker \N and the empty string as a quoted "" field, so the
-# two stay distinct on read. (The exact text \N therefore reads back as null.)
+# two stay distinct on read. A text that looks like the marker gets one more backslash.
 NULL_MARKER = "\\N"
 
 
+def _texts(df: DataFrame, change) -> DataFrame:
+    return df.withColumns({name: change(F.col(f"`{name}`")) for name, kind in df.dtypes if kind == "string"})
+
+
 def write_delimited(df: DataFrame, out_dir: str, sep: str = ",") -> str:
     """Comma-separated text with a header, quoting only where needed (separators, quotes, new lines)."""
+    marked = _texts(df, lambda c: F.regexp_replace(c, r"^(\\+N)$", r"\\$1"))
     (
-        df.write.mode("overwrite")
+        marked.write.mode("overwrite")
         .option("header", True)
         .option("sep", sep)
         .option("quote", '"')
@@ -39,7 +44,7 @@ def write_delimited(df: DataFrame, out_dir: str, sep: str = ",") -> str:
 
 def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",") -> DataFrame:
     """Read delimited files written by :func:`write_delimited` with an explicit schema."""
-    return (
+    rows = (
         spark.read.schema(schema)
         .option("header", True)
         .option("sep", sep)
@@ -50,6 +55,7 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",")
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    return _texts(rows, lambda c: F.regexp_replace(c, r"^\\(\\+N)$", "$1"))
 
 
 def students_csv_roundtrip(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

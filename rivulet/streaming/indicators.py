@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.functions.messages import decode_change_messages
 from rivulet.functions.parsing import parse_order_lines
-from rivulet.plans.cdc import CHANGE_ROWS_SQL, ROW_OPS, change_rows
 from rivulet.plans.orders import VALID_ORDERS_SQL
+from rivulet.plans.warehouse import CURRENT_ORDERS_SQL, latest_changes, order_changes
 from rivulet.session import work_dir
 from rivulet.sources.topics import stream_topic
 from rivulet.streaming.batch_table import BatchTable
@@ -17,18 +17,6 @@ from rivulet.streaming.deliveries import first_copies, keep_state_on_disk, new_m
 from rivulet.streaming.orders import stream_lines_table
 from rivulet.streaming.runner import pace, read_batches, run_available, run_until_read, write_batch
 
-# DuckDB: the orders that are left after all changes, one typed row each.
-CURRENT_ORDERS_SQL = f"""{CHANGE_ROWS_SQL},
-current_orders AS (
-  SELECT TRY_CAST("row"['orderId'] AS BIGINT) AS order_id, "row"['orderNo'] AS order_no, TRY_CAST("row"['userId'] AS BIGINT) AS user_id,
-         TRY_CAST("row"['goodId'] AS BIGINT) AS good_id, TRY_CAST("row"['goodsMoney'] AS DECIMAL(18, 2)) AS goods_money,
-         TRY_CAST("row"['realTotalMoney'] AS DECIMAL(18, 2)) AS real_money, "row"['payFrom'] AS pay_from, "row"['province'] AS province,
-         try_strptime("row"['createTime'], '%Y-%m-%d %H:%M:%S') AS create_time
-  FROM (SELECT * FROM unique_rows
-        WHERE database = 'shop' AND "table" = 'order_info' AND op IN ('INSERT', 'UPDATE', 'DELETE') AND "row"['orderId'] IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY "row"['orderId'] ORDER BY partition DESC, "offset" DESC, pos DESC) = 1)
-  WHERE op <> 'DELETE')"""
-
 ORDER_INDICATORS_SQL = f"""WITH {CURRENT_ORDERS_SQL}
 SELECT CAST(create_time AS DATE) AS day, province, count(*) AS orders, count(DISTINCT user_id) AS buyers,
        CAST(sum(goods_money) AS DECIMAL(28, 2)) AS goods_money, CAST(sum(real_money) AS DECIMAL(28, 2)) AS real_money
@@ -37,38 +25,6 @@ FROM current_orders GROUP BY ALL"""
 BUYERS_BY_ORDER_COUNT_SQL = f"""WITH {VALID_ORDERS_SQL}
 SELECT orders, count(*) AS users FROM (SELECT user_id, count(*) AS orders FROM valid_orders GROUP BY user_id) GROUP BY orders"""
 
-_PLACE = ("partition", "offset", "pos")
-
-
-def order_changes(messages: DataFrame) -> DataFrame:
-    """Changes of single orders: ``order_id`` as written, ``place`` in the topic, ``is_delete`` and typed fields.
-    Text that does not fit its type is null."""
-    rows = change_rows(messages).where((F.col("database") == "shop") & (F.col("table") == "order_info") & F.col("op").isin(ROW_OPS))
-
-    def field(name: str, kind: str = "string") -> Column:
-        return F.col("row")[name].try_cast(kind)
-
-    return rows.where(F.col("row")["orderId"].isNotNull()).select(
-        field("orderId").alias("order_id"),
-        F.struct(*_PLACE).alias("place"),
-        (F.col("op") == "DELETE").alias("is_delete"),
-        field("orderNo").alias("order_no"),
-        field("userId", "bigint").alias("user_id"),
-        field("goodId", "bigint").alias("good_id"),
-        field("goodsMoney", "decimal(18,2)").alias("goods_money"),
-        field("realTotalMoney", "decimal(18,2)").alias("real_money"),
-        field("payFrom").alias("pay_from"),
-        field("province").alias("province"),
-        F.try_to_timestamp(field("createTime"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("create_time"),
-    )
-
-
-def latest_changes(changes: DataFrame) -> DataFrame:
-    """The last change of each order; deletions stay."""
-    rest = [c for c in changes.columns if c not in ("order_id", "batch_id")]
-    return changes.groupBy("order_id").agg(F.max_by(F.struct(*rest), "place").alias("last")).select("order_id", "last.*")
-
-
 _ORDERS = (
     "order_id string, place struct<partition: int, offset: bigint, pos: int>, is_delete boolean, day date, province string, "
     "user_id bigint, goods_money decimal(18,2), real_money decimal(18,2)"

@@ -1,4 +1,5 @@
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -105,3 +106,30 @@ def test_csv_roundtrip_keeps_nulls_and_awkward_text(spark):
     write_delimited(df, out)
     back = read_delimited(spark, out, "id bigint, name string, password string, age int")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_latest_earlier_event_matches_a_loop(spark):
+    """Made-up profiles: ties in time, several slices, a user with half of all rows, missing users and times."""
+    from datetime import datetime, timedelta
+
+    from rivulet.operators.asof import join_latest_earlier
+
+    draw, start = random.Random(5), datetime(2024, 1, 1)
+
+    def user():
+        return draw.choice([1, 1, 1, 2, 3, None])
+
+    def time():
+        return start + timedelta(minutes=draw.randrange(600))
+
+    facts = [(i, user(), time() if i % 9 else None) for i in range(300)]
+    events = [(user(), time(), i, draw.choice([i, None])) for i in range(60)]
+    stamped = spark.createDataFrame(events, "user int, stamp timestamp, n int, age int").withColumn("at", F.struct("stamp", "n"))
+    asked = spark.createDataFrame(facts, "id int, user int, time timestamp")
+    for seconds in (60, 3600, 10**9):
+        got = join_latest_earlier(asked, stamped, "user", "time", "at", ["age"], seconds).collect()
+        want = []
+        for i, who, when in facts:
+            earlier = [e for e in events if who is not None and when is not None and e[0] == who and e[1] <= when]
+            want.append((i, max(earlier, key=lambda e: (e[1], e[2]))[3] if earlier else None))
+        assert sorted((r.id, r.age) for r in got) == want

@@ -1,5 +1,6 @@
 """Second outputs and arrival order: what a job does not return is in the output meant for it."""
 
+import json
 import os
 import tempfile
 
@@ -8,14 +9,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rivulet.oracle import compare
-from rivulet.plans import bulk, cdc, messages, orders, partitions, ticks, users, words
+from rivulet.plans import bulk, cdc, goods, messages, orders, partitions, ticks, users, words
 from rivulet.plans.files import read_delimited, write_delimited
 from rivulet.sources.jdbc import key_ranges
 from rivulet.sources.lines import read_line_files
+from rivulet.sources.topics import TOPIC_SCHEMA
 from rivulet.streaming import ticks as stream_ticks
 from rivulet.streaming.orders import stream_lines_table
-from rivulet.streaming.runner import run_available
-from rivulet.streaming.topics import metric_relay_stream, user_topic_strings_stream, user_updates_ingested
+from rivulet.streaming.runner import run_available, run_until_read
+from rivulet.streaming.topics import metric_relay_stream, start_metric_relay, user_topic_strings_stream, user_updates_ingested
 from rivulet.streaming.words import running_word_count_text_stream
 
 
@@ -92,6 +94,60 @@ def test_ingest_time_stays_after_a_restart(spark, sf001, fresh):
     assert len(first) == messages.user_messages_decoded(spark, sf001).count()
 
 
+def test_jobs_at_intervals_take_what_arrives_meanwhile(spark, sf001, fresh):
+    """A relay that runs every second takes a file that comes later in a further batch, until it is stopped."""
+    source, work = fresh(), fresh()
+    _in_files(spark, sf001, "metric_topic", "offset", source, late_first=False)
+    later, held = f"{source}/metric_topic.parquet/part-2.parquet", f"{fresh()}/part-2.parquet"
+    os.replace(later, held)
+    relay = start_metric_relay(spark, source, "metric_topic", f"{work}/out", f"{work}/ckpt", interval="1 second")
+    relay.processAllAvailable()
+    first = spark.read.parquet(f"{work}/out").count()
+    os.replace(held, later)
+    assert relay.isActive
+    run_until_read(relay)
+    assert not relay.isActive and len([f for f in os.listdir(f"{work}/ckpt/commits") if f.isdigit()]) == 2
+    assert first < spark.read.parquet(f"{work}/out").count() == messages.metric_relay_batch(spark, sf001).count()
+
+
+def test_a_consumer_group_resumes_and_another_starts_over(spark, sf001, fresh):
+    source, work = fresh(), fresh()
+    _in_files(spark, sf001, "user_topic", "offset", source, late_first=False)
+    later, held = f"{source}/user_topic.parquet/part-2.parquet", f"{fresh()}/part-2.parquet"
+    os.replace(later, held)
+    first = user_topic_strings_stream(spark, source, work, "one").count()
+    os.replace(held, later)
+    rows = spark.read.parquet(f"{sf001}/user_topic.parquet").count()
+    assert first < user_topic_strings_stream(spark, source, work, "one").count() == rows
+    assert user_topic_strings_stream(spark, source, work, "two").count() == rows
+
+
+def test_bad_tick_lines_stop_the_job_or_are_set_aside(spark, sf001, fresh):
+    bad = ticks.parse_ticks(ticks.key_ticks(spark, sf001)).where("not is_valid")
+    with pytest.raises(ticks.BadTickLine, match=f"seq {bad.agg(F.min('seq')).first()[0]} "):
+        ticks.parse_ticks_with_policy(spark, sf001, "fail")
+    good = fresh()
+    valid = ticks.key_ticks(spark, sf001).join(bad.select("seq"), "seq", "left_anti")
+    valid.write.parquet(f"{good}/key_ticks.parquet")
+    assert ticks.parse_ticks_with_policy(spark, good, "fail").count() == valid.count()
+
+
+def test_deleted_goods_leave_the_cell_store(spark, sf001, fresh):
+    """The change topic with one more, made-up message that deletes a good."""
+    root = fresh()
+    for name in ("goods", "canal_topic"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    before = goods.goods_cells_delete(spark, root)
+    gone = before.select("row_key").first()[0]
+    value = json.dumps({"database": "shop", "table": "goods", "type": "DELETE", "pkNames": ["goodsId"], "data": [{"goodsId": gone}]})
+    message = spark.createDataFrame([("canal", 0, 1 << 40, None, None, value.encode())], TOPIC_SCHEMA)
+    topic = spark.read.parquet(f"{root}/canal_topic.parquet").schema
+    message.withColumn("timestamp", F.lit("2030-01-01").cast("timestamp")).select(topic.names).write.mode("append").parquet(f"{root}/canal_topic.parquet")
+    after = goods.goods_cells_delete(spark, root)
+    assert after.where(F.col("row_key") == gone).count() == 0
+    assert after.select("row_key").distinct().count() == before.select("row_key").distinct().count() - 1
+
+
 def test_what_is_dropped_is_written_or_counted(spark, sf001, fresh):
     out = fresh()
     orders.order_status_totals(spark, sf001, quarantine_dir=f"{out}/orders")
@@ -144,7 +200,7 @@ def test_text_and_csv_come_back_unchanged(spark, fresh):
             f.write(text)
     got = sorted((r.path, r.line_no, r.value) for r in read_line_files(spark, folder).collect())
     assert got == [("none", 1, "c"), ("one", 1, "a"), ("one", 2, ""), ("two", 1, "b"), ("two", 2, ""), ("two", 3, "")]
-    rows = spark.createDataFrame([(1, " Ann "), (2, "\tBo"), (3, None), (4, "")], "id bigint, name string")  # made-up names
+    rows = spark.createDataFrame([(1, " Ann "), (2, "\tBo"), (3, None), (4, ""), (5, "\\N"), (6, "\\\\N"), (7, "\\"), (8, "N")], "id bigint, name string")  # made-up names
     write_delimited(rows, f"{folder}/csv")
     assert sorted(read_delimited(spark, f"{folder}/csv", "id bigint, name string").collect()) == sorted(rows.collect())
 
@@ -208,7 +264,7 @@ def test_updating_sql_is_refused(spark, sf001, fresh):
 
 
 def test_goods_snapshot_reads_a_database_in_key_ranges(spark, sf001, tmp_path):
-    from rivulet.plans import db, goods
+    from rivulet.plans import db
     from rivulet.sources import jdbc
 
     url = db.fresh_url("goods_snapshot")
