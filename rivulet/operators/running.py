@@ -1,13 +1,13 @@
 """Running counts in arrival order that stay balanced when one key dominates.
 
 A window partitioned by the key alone would sort all rows of a hot key in one task. Arrival order
-here is ``(file, position...)``, so the count is split in two levels:
+here is ``(file, position...)``, and files are cut into blocks of so many positions. The count has two levels:
 
-1. rows per (key, file) are pre-aggregated, and a window over that much smaller table gives the
-   number of the key's rows in earlier files;
-2. a window partitioned by (key, file) numbers the rows inside one file.
+1. rows per (key, file, block) are pre-aggregated, and a window over that much smaller table gives the
+   number of the key's rows in earlier blocks;
+2. a window partitioned by (key, file, block) numbers the rows inside one block.
 
-The largest sorted group is then one key's rows within one file, or one row per file of a key.
+The largest sorted group is then one key's rows within one block, or one row per block of a key.
 """
 
 from __future__ import annotations
@@ -16,25 +16,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_count(df: DataFrame, key: str, file_col: str, order_cols: list[str], out: str = "running") -> DataFrame:
+def running_count(df: DataFrame, key: str, file_col: str, order_cols: list[str], out: str = "running", block: int = 100_000) -> DataFrame:
     """Add ``out``: the number of rows with the same ``key`` up to and including this one, in order
-    ``(file_col, *order_cols)``. Rows equal in the whole order (exact copies) get consecutive numbers."""
-    per_file = df.groupBy(key, file_col).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = per_file.select(
+    ``(file_col, *order_cols)``, the first of ``order_cols`` being a number that is cut into blocks of ``block``.
+    Rows equal in the whole order (exact copies) get consecutive numbers."""
+    df = df.withColumn("_block", F.floor(F.col(order_cols[0]) / block))
+    per_block = df.groupBy(key, file_col, "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = per_block.select(
         key,
         file_col,
+        "_block",
         F.coalesce(
             F.sum("_n").over(
-                Window.partitionBy(key).orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
+                Window.partitionBy(key).orderBy(file_col, "_block").rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
         ).alias("_before"),
     )
-    inside = Window.partitionBy(key, file_col).orderBy(*order_cols)
+    inside = Window.partitionBy(key, file_col, "_block").orderBy(*order_cols)
     return (
-        df.join(earlier, [key, file_col], "inner")
+        df.join(earlier, [key, file_col, "_block"], "inner")
         .withColumn(out, F.col("_before") + F.row_number().over(inside))
-        .drop("_before")
+        .drop("_before", "_block")
     )
 
 

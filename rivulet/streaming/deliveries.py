@@ -1,6 +1,6 @@
-"""Messages that a topic delivers more than once, recognised in Spark's own keyed state.
+"""What a stream must remember of earlier batches, kept in Spark's own keyed state.
 
-The state holds one digest for each distinct message, so a batch looks up its own messages and never reads
+Messages that a topic delivers more than once are recognised by it. The state holds one digest for each distinct message, so a batch looks up its own messages and never reads
 the earlier ones. Which copy of a message the state lets through is left to chance, but its place in the topic
 decides the order of changes. So the places of all copies travel beside the messages, and
 :func:`first_copies` puts each new message at the first of them.
@@ -37,3 +37,11 @@ def first_copies(batch: DataFrame) -> DataFrame:
     """The new messages of a batch of :func:`new_messages`, as topic records at their first place."""
     found = batch.groupBy("digest").agg(F.max("value").alias("value"), F.min("place").alias("place"))
     return found.where("value is not null").select("place.*", "value")
+
+
+def with_totals(rows: DataFrame, key: str) -> DataFrame:
+    """A stream as two kinds of rows: the rows themselves, and for each ``key`` in a batch one row with ``total``,
+    the number of its rows so far. Less those in the batch, it is what the total was before."""
+    keep_state_on_disk(rows.sparkSession)
+    totals = rows.groupBy(key).agg(F.count(F.lit(1)).alias("total"))
+    return totals.unionByName(rows.withColumn("total", F.lit(None).cast("bigint")), allowMissingColumns=True)

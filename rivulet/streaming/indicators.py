@@ -13,7 +13,7 @@ from rivulet.plans.warehouse import CURRENT_ORDERS_SQL, latest_changes, order_ch
 from rivulet.session import work_dir
 from rivulet.sources.topics import stream_topic
 from rivulet.streaming.batch_table import BatchTable
-from rivulet.streaming.deliveries import first_copies, keep_state_on_disk, new_messages
+from rivulet.streaming.deliveries import first_copies, new_messages, with_totals
 from rivulet.streaming.orders import stream_lines_table
 from rivulet.streaming.runner import pace, read_batches, run_available, run_until_read, write_batch
 
@@ -148,14 +148,6 @@ def _replaced(old: Column, new: Column, name: str) -> Column:
     return F.array(*[F.struct(F.lit(add).alias("add"), value.alias(name)) for add, value in ((False, old), (True, new))])
 
 
-def counts_and_rows(rows: DataFrame, key: str) -> DataFrame:
-    """A stream as two kinds of rows: new totals per ``key`` from Spark's keyed state, and the rows themselves.
-    Per batch, a total less the number of its rows is what the total was before."""
-    keep_state_on_disk(rows.sparkSession)
-    totals = rows.groupBy(key).agg(F.count(F.lit(1)).alias("total"))
-    return totals.unionByName(rows.select(key, F.lit(None).cast("bigint").alias("total")))
-
-
 class BuyersByOrderCount:
     """How many users have how many orders, from a running count of orders per user.
 
@@ -187,7 +179,7 @@ class BuyersByOrderCount:
     def start(self, lines: DataFrame, checkpoint: str) -> StreamingQuery:
         orders = parse_order_lines(lines).where("is_valid").select("user_id")
         return (
-            counts_and_rows(orders, "user_id").writeStream.outputMode("update").foreachBatch(self.update)
+            with_totals(orders, "user_id").writeStream.outputMode("update").foreachBatch(self.update)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
         )
 

@@ -8,7 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.session import work_dir
 from rivulet.functions.text import nonword_tokens
-from rivulet.streaming.runner import read_batches, run_available, write_batch
+from rivulet.plans.words import running_word_tokens, word_occurrences
+from rivulet.streaming.deliveries import with_totals
+from rivulet.streaming.orders import stream_lines_table
+from rivulet.streaming.runner import batch_path, read_batches, run_available, write_batch
 
 
 def start_word_count(
@@ -55,52 +58,42 @@ def start_running_word_text(
     """Per-occurrence running word counts over a stream of (path, line_no, value) lines.
 
     Each micro-batch numbers its own tokens in arrival order (skew-safe, see
-    :func:`rivulet.operators.running.running_count`) and adds the word's total from earlier batches,
-    read from per-batch partial counts. The ``(word,count)`` lines go to ``<out_dir>/text`` and the
+    :func:`rivulet.operators.running.running_count`) and adds the word's total from earlier batches, which
+    Spark's keyed state holds. The ``(word,count)`` lines go to ``<out_dir>/text`` and the
     full rows to ``<out_dir>/rows``, both under the batch id, so a re-run batch replaces itself.
     A batch takes all files that are there and is put in (path, line_no) order itself; a later batch that
     reaches back before the last path read stops the stream with an error.
     """
-    from rivulet.plans.words import running_word_tokens
-    from rivulet.streaming.runner import batch_path
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = (
-            read_batches(spark, f"{state_dir}/partials", "word string, n bigint")
-            .where(F.col("batch_id") < batch_id)
-            .groupBy("word")
-            .agg(F.sum("n").alias("_before"))
-        )
-        reach = batch.agg(F.min("path").alias("first"), F.max("path").alias("last")).first()
-        read = read_batches(spark, f"{state_dir}/reach", "last string").where(F.col("batch_id") < batch_id)
-        position = read.agg(F.max("last")).first()[0]
-        if position is not None and reach["first"] is not None and reach["first"] <= position:
-            raise ValueError(f"batch {batch_id} starts at {reach['first']}, but {position} was already read")
-        write_batch(spark.createDataFrame([(reach["last"],)], "last string"), f"{state_dir}/reach", batch_id)
-        tokens = running_word_tokens(batch).persist()
+        batch = batch.persist()
         try:
-            rows = tokens.join(earlier, "word", "left").select(
-                "path", "line_no", "pos", "word",
-                (F.col("running") + F.coalesce("_before", F.lit(0))).alias("running"),
-            ).withColumn(
-                "line", F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("running").cast("string"), F.lit(")"))
-            ).persist()
+            reach = batch.agg(F.min("path").alias("first"), F.max("path").alias("last")).first()
+            read = read_batches(spark, f"{state_dir}/reach", "last string").where(F.col("batch_id") < batch_id)
+            position = read.agg(F.max("last")).first()[0]
+            if position is not None and reach["first"] is not None and reach["first"] <= position:
+                raise ValueError(f"batch {batch_id} starts at {reach['first']}, but {position} was already read")
+            write_batch(spark.createDataFrame([(reach["last"],)], "last string"), f"{state_dir}/reach", batch_id)
+            before = F.max("total") - F.count_if(F.col("total").isNull())
+            earlier = batch.groupBy("word").agg(before.alias("_before"))
+            tokens = running_word_tokens(batch.where("total is null").drop("total"))
+            running = F.col("running") + F.col("_before")
+            line = F.concat(F.lit("("), F.col("word"), F.lit(","), running.cast("string"), F.lit(")"))
+            rows = tokens.join(earlier, "word").select("path", "line_no", "pos", "word", running.alias("running"), line.alias("line"))
             write_batch(rows, f"{out_dir}/rows", batch_id)
-            rows.select("line").write.mode("overwrite").text(batch_path(f"{out_dir}/text", batch_id))
-            write_batch(tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n")), f"{state_dir}/partials", batch_id)
-            rows.unpersist()
+            written = spark.read.schema(rows.schema).parquet(batch_path(f"{out_dir}/rows", batch_id))
+            written.select("line").write.mode("overwrite").text(batch_path(f"{out_dir}/text", batch_id))
         finally:
-            tokens.unpersist()
+            batch.unpersist()
 
-    return lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(
-        availableNow=True
-    ).start()
+    return (
+        with_totals(word_occurrences(lines), "word").writeStream.outputMode("update").foreachBatch(per_batch)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
 
 
 def running_word_count_text_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Run the per-occurrence running count over the note lines read as a stream; returns its rows."""
-    from rivulet.streaming.orders import stream_lines_table
-
     work = work or work_dir(spark, "running_word_count_text_stream")
     lines = stream_lines_table(spark, root, "word_lines")
     run_available(start_running_word_text(spark, lines, f"{work}/out", f"{work}/state", f"{work}/checkpoint"))

@@ -51,6 +51,17 @@ def test_running_count_matches_order_with_hot_key(spark):
         assert got[(file, pos)] == seen[key]
 
 
+def test_a_frequent_word_in_one_file_spreads_over_tasks(spark):
+    rows = spark.range(20_000).select(F.lit("the").alias("word"), F.lit("one file").alias("file"), F.col("id").alias("line"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        counted = running_count(rows, "word", "file", ["line"], block=500).withColumn("task", F.spark_partition_id())
+        tasks = [r["count"] for r in counted.where("running = line + 1").groupBy("task").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(tasks) == 20_000 and len(tasks) > 4 and max(tasks) < 10_000
+
+
 def test_changelog_nets_to_count(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), ("a", 3), ("b", 1)], "k string, running int")
     net = count_changelog(df).groupBy("k").agg(F.sum(F.when(F.col("add"), F.col("cnt")).otherwise(-F.col("cnt"))))
