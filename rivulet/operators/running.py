@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_count(df: DataFrame, key: str, file_col: str, order_cols: list[str], out: str = "running", block: int = 100_000) -> DataFrame:
+def running_count(df: DataFrame, key: str, file_col: str, order_cols: list[str], out: str = "running", block: int = 100_000, start: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the number of rows with the same ``key`` up to and including this one, in order
     ``(file_col, *order_cols)``, the first of ``order_cols`` being a number that is cut into blocks of ``block``.
-    Rows equal in the whole order (exact copies) get consecutive numbers."""
+    Rows equal in the whole order (exact copies) get consecutive numbers. ``start`` has the columns ``key`` and
+    ``start``: how many rows of a key have been counted before."""
     df = df.withColumn("_block", F.floor(F.col(order_cols[0]) / block))
     per_block = df.groupBy(key, file_col, "_block").agg(F.count(F.lit(1)).alias("_n"))
     earlier = per_block.select(
@@ -33,6 +34,9 @@ def running_count(df: DataFrame, key: str, file_col: str, order_cols: list[str],
             F.lit(0),
         ).alias("_before"),
     )
+    if start is not None:
+        before = F.col("_before") + F.coalesce("start", F.lit(0))
+        earlier = earlier.join(start.select(key, "start"), key, "left").withColumn("_before", before).drop("start")
     inside = Window.partitionBy(key, file_col, "_block").orderBy(*order_cols)
     return (
         df.join(earlier, [key, file_col, "_block"], "inner")

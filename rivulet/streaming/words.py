@@ -75,11 +75,8 @@ def start_running_word_text(
                 raise ValueError(f"batch {batch_id} starts at {reach['first']}, but {position} was already read")
             write_batch(spark.createDataFrame([(reach["last"],)], "last string"), f"{state_dir}/reach", batch_id)
             before = F.max("total") - F.count_if(F.col("total").isNull())
-            earlier = batch.groupBy("word").agg(before.alias("_before"))
-            tokens = running_word_tokens(batch.where("total is null").drop("total"))
-            running = F.col("running") + F.col("_before")
-            line = F.concat(F.lit("("), F.col("word"), F.lit(","), running.cast("string"), F.lit(")"))
-            rows = tokens.join(earlier, "word").select("path", "line_no", "pos", "word", running.alias("running"), line.alias("line"))
+            start = batch.groupBy("word").agg(before.alias("start"))
+            rows = running_word_tokens(batch.where("total is null").drop("total"), start)
             write_batch(rows, f"{out_dir}/rows", batch_id)
             written = spark.read.schema(rows.schema).parquet(batch_path(f"{out_dir}/rows", batch_id))
             written.select("line").write.mode("overwrite").text(batch_path(f"{out_dir}/text", batch_id))
