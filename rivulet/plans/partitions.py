@@ -9,6 +9,7 @@ from rivulet.functions.parsing import INTEGER_TEXT, valid_orders, valid_ticks
 from rivulet.operators import placement
 from rivulet.plans.orders import VALID_ORDERS_SQL, order_lines
 from rivulet.plans.ticks import TICKS_SQL, key_ticks
+from rivulet.session import held_in_files
 from rivulet.sources.tables import read_table
 
 # Keys containing this text are gateway keys, all placed in partition 0.
@@ -45,9 +46,10 @@ def partition_round_robin(spark: SparkSession, root: str, n: int = 8) -> DataFra
 
 
 def partition_rescale(spark: SparkSession, root: str, n: int = 4, held_in: int = 16) -> DataFrame:
-    """The tick table, held in ``held_in`` partitions, narrowed to ``n`` without an exchange."""
-    ticks = key_ticks(spark, root).select("seq", "channel", "line", "received_at").repartition(held_in)
-    return placement.rescale(ticks, n, held_in)
+    """The tick table, held in ``held_in`` files, narrowed to ``n`` partitions without an exchange: each reads
+    neighbouring files."""
+    ticks = key_ticks(spark, root).select("seq", "channel", "line", "received_at")
+    return placement.rescale(held_in_files(ticks, "held_ticks", held_in), n, held_in)
 
 
 def partition_rescale_grow(spark: SparkSession, root: str, n: int = 16, held_in: int = 4) -> DataFrame:

@@ -248,6 +248,14 @@ def test_rows_spread_evenly_when_partitions_grow(spark, sf001):
         assert len(sizes) == n and max(sizes) <= 1.2 * sum(sizes) / n and min(sizes) >= 0.8 * sum(sizes) / n
 
 
+def test_partitions_are_merged_from_files_without_an_exchange(spark, sf001):
+    rows = partitions.partition_rescale(spark, sf001)
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) <= 1.2 * sum(sizes) / 4
+    assert sorted(rows.collect()) == sorted(partitions.key_ticks(spark, sf001).select(rows.columns).collect())
+
+
 def test_key_ranges_reach_large_keys():
     ranges = key_ranges(0, 2**62 + 1, 3)
     assert ranges[-1][2] >= 2**62 + 1 and all(a[2] + 1 == b[1] for a, b in zip(ranges, ranges[1:]))
