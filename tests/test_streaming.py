@@ -17,6 +17,7 @@ from rivulet.plans import cdc, messages, orders, ticks
 from rivulet.sources import jdbc
 from rivulet.sources.topics import TOPIC_SCHEMA
 from rivulet.streaming import cdc as stream_cdc
+from rivulet.streaming import event_time
 from rivulet.streaming import orders as stream_orders
 from rivulet.streaming.indicators import BUYERS_BY_ORDER_COUNT_SQL, ORDER_INDICATORS_SQL, OrderIndicators, buyers_by_order_count
 from rivulet.streaming.runner import run_available
@@ -297,6 +298,25 @@ def test_windows_store_figures_and_not_ticks(spark, sf001):
     assert sizes[1] == (sizes[0][0], 10 * sizes[0][1])
 
 
+def _many_windows(spark):
+    """30,000 made-up ticks, each in a window of its own."""
+    root, work = _fresh("ticks"), _fresh("work")
+    line = F.concat(F.lit("made-up,"), F.col("id") * 3000)
+    made = spark.range(30_000).select(F.col("id").alias("seq"), F.lit(0).alias("channel"), line.alias("line"), F.timestamp_millis(F.col("id")).alias("received_at"))
+    made.coalesce(1).write.parquet(f"{root}/key_ticks.parquet")
+    return run_tick_tagging(spark, root, work, 3000, 10000, 0), work
+
+
+def _largest_task(df):
+    return max(r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_merging_windows_takes_more_tasks_for_more_windows(spark, monkeypatch):
+    windows, _ = _many_windows(spark)
+    monkeypatch.setattr(event_time, "ROWS_PER_BUCKET", 1000)
+    assert windows.on_time().count() == 30_000 and _largest_task(windows.on_time()) < 1500
+
+
 def test_late_ticks_correct_their_windows_alone(spark, sf001):
     root, work = _split_table(spark, sf001, "key_ticks", "seq", 3, _fresh("ticks")), _fresh("work")
     last = f"{root}/key_ticks.parquet/part-002.parquet"
