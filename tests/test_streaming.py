@@ -27,6 +27,7 @@ from rivulet.streaming.ticks import (
     metric_minute_counts_stream,
     run_tick_tagging,
     window_late_firings_stream,
+    window_results,
 )
 from rivulet.streaming.topics import read_user_table, start_user_upsert
 
@@ -317,6 +318,13 @@ def test_merging_windows_takes_more_tasks_for_more_windows(spark, monkeypatch):
     assert windows.on_time().count() == 30_000 and _largest_task(windows.on_time()) < 1500
 
 
+def test_correcting_windows_takes_more_tasks_for_more_windows(spark, monkeypatch):
+    windows, work = _many_windows(spark)
+    monkeypatch.setattr(event_time, "ROWS_PER_BUCKET", 1000)
+    results = window_results(windows, f"{work}/corrections")
+    assert results.count() == 30_000 and _largest_task(results) < 1500
+
+
 def test_late_ticks_correct_their_windows_alone(spark, sf001):
     root, work = _split_table(spark, sf001, "key_ticks", "seq", 3, _fresh("ticks")), _fresh("work")
     last = f"{root}/key_ticks.parquet/part-002.parquet"
