@@ -318,6 +318,19 @@ def test_merging_windows_takes_more_tasks_for_more_windows(spark, monkeypatch):
     assert windows.on_time().count() == 30_000 and _largest_task(windows.on_time()) < 1500
 
 
+def test_storing_windows_takes_more_tasks_for_more_windows(spark, monkeypatch):
+    monkeypatch.setattr(event_time, "ROWS_PER_BUCKET", 1000)
+    windows, _ = _many_windows(spark)
+    files = spark.read.parquet(f"{windows.folder}/windows").groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in files) == 30_000 and max(r["count"] for r in files) < 1500
+
+
+def test_firing_windows_takes_more_tasks_for_more_windows(spark, monkeypatch):
+    windows, _ = _many_windows(spark)
+    monkeypatch.setattr(event_time, "ROWS_PER_BUCKET", 1000)
+    assert windows.firings().count() == 30_000 and _largest_task(windows.firings()) < 1500
+
+
 def test_correcting_windows_takes_more_tasks_for_more_windows(spark, monkeypatch):
     windows, work = _many_windows(spark)
     monkeypatch.setattr(event_time, "ROWS_PER_BUCKET", 1000)
