@@ -299,10 +299,10 @@ def test_windows_store_figures_and_not_ticks(spark, sf001):
     assert sizes[1] == (sizes[0][0], 10 * sizes[0][1])
 
 
-def _many_windows(spark):
-    """30,000 made-up ticks, each in a window of its own."""
+def _many_windows(spark, t="id * 3000"):
+    """30,000 made-up ticks, each in a window of its own unless ``t`` says otherwise."""
     root, work = _fresh("ticks"), _fresh("work")
-    line = F.concat(F.lit("made-up,"), F.col("id") * 3000)
+    line = F.concat(F.lit("made-up,"), F.expr(t))
     made = spark.range(30_000).select(F.col("id").alias("seq"), F.lit(0).alias("channel"), line.alias("line"), F.timestamp_millis(F.col("id")).alias("received_at"))
     made.coalesce(1).write.parquet(f"{root}/key_ticks.parquet")
     return run_tick_tagging(spark, root, work, 3000, 10000, 0), work
@@ -325,6 +325,15 @@ def test_storing_windows_takes_more_tasks_for_more_windows(spark, monkeypatch):
     assert sum(r["count"] for r in files) == 30_000 and max(r["count"] for r in files) < 1500
 
 
+def test_late_ticks_of_one_window_are_stored_by_many_tasks(spark, monkeypatch):
+    """All ticks but the first are late for the same window, as from a device whose clock stands still."""
+    monkeypatch.setattr(event_time, "ROWS_PER_BUCKET", 1000)
+    windows, _ = _many_windows(spark, "if(id = 0, 100000, 0)")
+    files = spark.read.parquet(f"{windows.folder}/windows").groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in files) == 30_000 and max(r["count"] for r in files) < 1500
+    assert windows.late().distinct().count() == 29_999
+
+
 def test_firing_windows_takes_more_tasks_for_more_windows(spark, monkeypatch):
     windows, _ = _many_windows(spark)
     monkeypatch.setattr(event_time, "ROWS_PER_BUCKET", 1000)
